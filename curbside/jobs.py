@@ -11,15 +11,20 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import schemas
+from curbside.operators.dedup import first_per_key
+from curbside.plans import approx, audit, fleet, graph, ingest, lookups, pricing, refresh
 from curbside.plans import cycles as cyc
-from curbside.plans import ingest
 from curbside.plans import report as rep
 from curbside.plans import stored
+from curbside.streaming import cycles as st_cycles
+from curbside.streaming import imports as st_imports
+from curbside.streaming import lookups as st_lookups
 from curbside.session import fresh_dir, shared_dir
 from curbside.sources import snapshots
 from curbside.sources.csv_records import scan_prefix as _scan_prefix
@@ -254,3 +259,302 @@ def bad_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "quarantine")
     bad.write.parquet(out)
     return spark.read.parquet(out)
+
+
+def _stored_tables_from_feeds(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Write the stored tables, as built from every delivered feed row, under
+    ``root`` -- the state the pending objects are imported into."""
+    t = FleetTables(spark, tables_dir)
+    refresh.ensure_stored_table(spark, stored.stored_rides(t.ride_feed), f"{root}/rides")
+    refresh.ensure_stored_table(spark, stored.stored_deployments(t.deployment_feed),
+                                f"{root}/deployments")
+    refresh.ensure_stored_table(spark, stored.stored_pickups(t.pickup_feed), f"{root}/pickups")
+
+
+def _import(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    root = fresh_dir(spark, "stored")
+    _stored_tables_from_feeds(spark, tables_dir, root)
+    objects = FleetTables(spark, tables_dir).bucket_objects
+    return refresh.import_feed(spark, objects, f"{root}/{feed}", feed).table
+
+
+def import_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import pending ride objects into the stored rides table."""
+    return _import(spark, tables_dir, "rides")
+
+
+def import_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import pending deployment objects into the stored deployments table."""
+    return _import(spark, tables_dir, "deployments")
+
+
+def import_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import pending pickup objects into the stored pickups table."""
+    return _import(spark, tables_dir, "pickups")
+
+
+def nightly_fleet_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import all feeds, publish new cycles and the report for every code."""
+    root = fresh_dir(spark, "fleet")
+    _stored_tables_from_feeds(spark, tables_dir, root)
+    objects = FleetTables(spark, tables_dir).bucket_objects
+    return refresh.nightly_refresh(spark, objects, root).report
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str, split_day: str = SPLIT_DAY) -> DataFrame:
+    """Append a later delivery of deployments to the stored earlier one;
+    return the rows appended (first per key, keys not stored before)."""
+    feed = FleetTables(spark, tables_dir).deployment_feed
+    earlier, later = audit.split_delivery(feed, split_day)
+    table = f"{fresh_dir(spark, 'stored')}/deployments"
+    refresh.ensure_stored_table(spark, first_per_key(earlier, "task_id"), table)
+    staged = first_per_key(later, "task_id")
+    return snapshots.append_if_absent(spark, staged, table, "task_id").select(
+        *schemas.DEPLOYMENT_COLUMNS, "file_name", "line_no")
+
+
+def refresh_cycles_incremental(spark: SparkSession, tables_dir: str,
+                               split_day: str = SPLIT_DAY) -> DataFrame:
+    """Publish the cycles of the earlier delivery, then bring them up to date
+    with the later delivery by recomputing only the changed vehicles."""
+    t = FleetTables(spark, tables_dir)
+    dep_old_rows, dep_new_rows = audit.split_delivery(t.deployment_feed, split_day)
+    pick_old_rows, pick_new_rows = audit.split_delivery(t.pickup_feed, split_day)
+    old_dep = refresh.delivery_state(dep_old_rows, "task_id").checkpoint(eager=True)
+    old_pick = refresh.delivery_state(pick_old_rows, "task_id").checkpoint(eager=True)
+    root = fresh_dir(spark, "deployment_cycles")
+    snapshots.publish_snapshot(
+        cyc.deployment_cycles(old_dep.select(*schemas.DEPLOYMENT_COLUMNS),
+                              old_pick.select(*schemas.PICKUP_COLUMNS)), root)
+    previous = snapshots.read_snapshot(spark, root, schemas.CYCLES)
+    new_dep = refresh.merge_delivery(old_dep, dep_new_rows, "task_id").checkpoint(eager=True)
+    new_pick = refresh.merge_delivery(old_pick, pick_new_rows, "task_id").checkpoint(eager=True)
+    updated = refresh.update_cycles(previous, old_dep, new_dep, old_pick, new_pick)
+    snapshots.publish_snapshot(updated, root, sort_by=["qr_code", "time_deployment"])
+    return snapshots.read_snapshot(spark, root, schemas.CYCLES)
+
+
+# ------------------------------------------------------------------- audits
+
+def dedup_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ride key: the winning delivery, copies and differing versions."""
+    return audit.dedup_first_wins(FleetTables(spark, tables_dir).ride_feed)
+
+
+def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key-rule violations per feed."""
+    t = FleetTables(spark, tables_dir)
+    return audit.constraint_audit(t.ride_feed, t.deployment_feed, t.pickup_feed)
+
+
+def conflicting_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deployment tasks re-sent with other values: kept versus last version."""
+    return audit.conflicting_redeliveries(FleetTables(spark, tables_dir).deployment_feed)
+
+
+def late_arriving_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides delivered more than a day after the day they started."""
+    return audit.late_arriving_rides(FleetTables(spark, tables_dir).ride_feed)
+
+
+def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows, repeated keys, missing vehicles and times."""
+    t = FleetTables(spark, tables_dir)
+    return audit.feed_quality_by_file(t.ride_feed, t.deployment_feed, t.pickup_feed)
+
+
+def unresolved_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored deployments without resolved time; whether a later delivery had it."""
+    return audit.unresolved_deployments(FleetTables(spark, tables_dir).deployment_feed)
+
+
+# ------------------------------------------------------------------- fleet
+
+def _members(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(cycles, rides, ride-in-window pairs), cycles read from a published
+    snapshot so they are computed once."""
+    t = FleetTables(spark, tables_dir)
+    deployments, pickups = _stored(spark, tables_dir)
+    cycles = _published_cycles(spark, deployments, pickups)
+    rides = stored.stored_rides(t.ride_feed)
+    return cycles, rides, fleet.rides_in_cycle(cycles, rides)
+
+
+def rides_in_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (cycle window, ride) pair with the ride inside the window."""
+    return fleet.rides_in_cycle_view(_members(spark, tables_dir)[2])
+
+
+def rides_in_closed_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides inside closed windows (bounds included)."""
+    return fleet.rides_in_closed_cycle(_members(spark, tables_dir)[2])
+
+
+def rides_in_open_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides starting at or after a deployment no pickup has closed."""
+    return fleet.rides_in_open_cycle(_members(spark, tables_dir)[2])
+
+
+def cycle_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cycle window: rides, revenue and kilometres inside it."""
+    cycles, _, members = _members(spark, tables_dir)
+    return fleet.cycle_revenue(cycles, members)
+
+
+def rides_outside_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides in no cycle window of their vehicle."""
+    _, rides, members = _members(spark, tables_dir)
+    return fleet.rides_outside_cycles(rides, members)
+
+
+def vehicle_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: deployments, closed cycles, street hours, rides, revenue."""
+    deployments, pickups = _stored(spark, tables_dir)
+    _, _, members = _members(spark, tables_dir)
+    return fleet.vehicle_utilisation(deployments, cyc.next_pickups(deployments, pickups), members)
+
+
+def daily_fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: rides, vehicles, revenue, kilometres, unpriced rides."""
+    return fleet.daily_fleet_summary(stored_rides(spark, tables_dir))
+
+
+def ride_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rides with missing or implausible values, with every flag."""
+    return fleet.ride_anomalies(stored_rides(spark, tables_dir))
+
+
+def vehicle_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's deployments, pickups and rides in time order."""
+    t = FleetTables(spark, tables_dir)
+    deployments, pickups = _stored(spark, tables_dir)
+    return fleet.vehicle_timeline(deployments, pickups, stored.stored_rides(t.ride_feed))
+
+
+def qr_code_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and code: pickups, first and last seen."""
+    return fleet.qr_code_history(stored_pickups(spark, tables_dir))
+
+
+def shared_qr_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes attached to more than one vehicle."""
+    return fleet.shared_qr_codes(vehicle_qr_map(spark, tables_dir))
+
+
+def vehicles_with_many_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles seen with more than one code text."""
+    return fleet.vehicles_with_many_codes(vehicle_qr_map(spark, tables_dir))
+
+
+def qr_vehicle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles linked through shared codes, grouped into components."""
+    return graph.qr_vehicle_components(stored_pickups(spark, tables_dir))
+
+
+def approx_distinct_vehicles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vehicles with rides per UTC day."""
+    return approx.approx_distinct_vehicles_per_day(stored_rides(spark, tables_dir))
+
+
+def approx_ride_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 ride distance."""
+    return approx.approx_ride_distance_quantiles(stored_rides(spark, tables_dir))
+
+
+def approx_cycle_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and p90 closed-cycle duration in hours."""
+    return approx.approx_cycle_duration_quantiles(deployment_cycles(spark, tables_dir))
+
+
+def ride_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price model on duration and distance; rides priced far off are flagged."""
+    return pricing.ride_revenue_model(stored_rides(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ lookups
+
+def _report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vehicle_report(spark, tables_dir)
+
+
+def qr_lookup_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested code text: volume, clients, first/last request, status."""
+    lookups_df = FleetTables(spark, tables_dir).qr_lookups
+    return lookups.qr_lookup_traffic(lookups_df, _report_table(spark, tables_dir))
+
+
+def lookup_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown requested codes and the reported codes they nearly match."""
+    lookups_df = FleetTables(spark, tables_dir).qr_lookups
+    return lookups.lookup_near_matches(lookups_df, _report_table(spark, tables_dir))
+
+
+def approx_top_looked_up_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most requested code texts."""
+    return lookups.top_looked_up_codes(FleetTables(spark, tables_dir).qr_lookups)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """(folder, glob) that streams exactly one delivered table."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if os.path.isdir(path):
+        return path, "*.parquet"
+    return tables_dir.rstrip("/"), f"{name}.parquet"
+
+
+def _stream_import(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    root = fresh_dir(spark, "stream")
+    _stored_tables_from_feeds(spark, tables_dir, root)
+    folder, glob = _stream_source(spark, tables_dir, "bucket_objects")
+    query = st_imports.start_stream_import(
+        spark, st_imports.object_stream(spark, folder, glob), f"{root}/{feed}", feed,
+        f"{root}/_checkpoints/{feed}")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/{feed}")
+
+
+def stream_import_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ride objects into the stored rides table."""
+    return _stream_import(spark, tables_dir, "rides")
+
+
+def stream_import_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream deployment objects into the stored deployments table."""
+    return _stream_import(spark, tables_dir, "deployments")
+
+
+def stream_import_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream pickup objects into the stored pickups table."""
+    return _stream_import(spark, tables_dir, "pickups")
+
+
+def stream_deployment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the cycles while deployment and pickup rows stream in."""
+    root = fresh_dir(spark, "stream_cycles")
+    dep_folder, dep_glob = _stream_source(spark, tables_dir, "deployment_feed")
+    pick_folder, pick_glob = _stream_source(spark, tables_dir, "pickup_feed")
+    dep_rows = (spark.readStream.schema(st_cycles.DEPLOYMENT_STATE)
+                     .option("pathGlobFilter", dep_glob).parquet(dep_folder))
+    pick_rows = (spark.readStream.schema(st_cycles.PICKUP_STATE)
+                      .option("pathGlobFilter", pick_glob).parquet(pick_folder))
+    query = st_cycles.start_stream_cycles(
+        spark, st_cycles.tagged_feed_stream(dep_rows, pick_rows), root,
+        f"{root}/_checkpoints/cycles")
+    query.awaitTermination()
+    return st_cycles.current_cycles(spark, root)
+
+
+def stream_lookup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer each logged request with its code's status and report sizes."""
+    sizes = st_lookups.report_sizes(vehicle_report(spark, tables_dir))
+    root = fresh_dir(spark, "stream_lookups")
+    folder, glob = _stream_source(spark, tables_dir, "qr_lookups")
+    query = st_lookups.start_lookup_answers(
+        st_lookups.lookup_stream(spark, folder, glob), sizes, f"{root}/answers",
+        f"{root}/_checkpoints/answers")
+    query.awaitTermination()
+    return spark.read.schema(
+        "lookup_id bigint, qr_code string, status string, rides_count int, "
+        "deployments_count int").parquet(f"{root}/answers")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.session import list_dir, path_exists
+from curbside.session import list_dir, path_exists, shared_dir
 
 VERSION_PREFIX = "v="
 
@@ -52,8 +52,25 @@ def read_snapshot(spark: SparkSession, table_root: str,
     return reader.parquet(path)
 
 
+def version_for_batch(batch_id: int) -> str:
+    """Version-name prefix of a streaming micro-batch.  Versions of earlier
+    batches sort before it; a replayed batch writes another version with the
+    same prefix and the same content."""
+    return f"{VERSION_PREFIX}{int(batch_id):015d}"
+
+
+def read_snapshot_before(spark: SparkSession, table_root: str, version: str,
+                         schema: T.StructType | None = None) -> DataFrame | None:
+    """The newest complete snapshot whose version sorts before ``version``."""
+    older = [v for v in complete_versions(spark, table_root) if v < version]
+    if not older:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{table_root.rstrip('/')}/{older[-1]}")
+
+
 def publish_snapshot(df: DataFrame, table_root: str, with_id: bool = False,
-                     sort_by: list[str] | None = None) -> str:
+                     sort_by: list[str] | None = None, version: str | None = None) -> str:
     """Write ``df`` as a new complete version; return its path.
 
     ``with_id`` adds a unique 64-bit ``id`` per row.  Ids come from the
@@ -66,17 +83,21 @@ def publish_snapshot(df: DataFrame, table_root: str, with_id: bool = False,
         out = out.select(F.monotonically_increasing_id().alias("id"), *df.columns)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    path = f"{table_root.rstrip('/')}/{_version_name()}"
+    name = _version_name() if version is None else f"{version}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_root.rstrip('/')}/{name}"
     out.write.mode("errorifexists").parquet(path)
     return path
 
 
 def append_if_absent(spark: SparkSession, rows: DataFrame, table_path: str,
-                     key: str) -> int:
-    """Append the rows whose key is not yet in the table; return how many.
+                     key: str) -> DataFrame:
+    """Append the rows whose key is not yet in the table; return them.
 
     The first write creates the table.  Rows must already be unique by key.
+    The appended batch is checkpointed first, so the returned frame is what
+    was written even though the table has changed since.
     """
+    shared_dir(spark)
     if path_exists(spark, table_path):
         existing = spark.read.parquet(table_path).select(key)
         fresh = rows.join(existing, key, "left_anti")
@@ -84,7 +105,6 @@ def append_if_absent(spark: SparkSession, rows: DataFrame, table_path: str,
         fresh = rows
     # Materialise the batch once so the count and the write agree.
     staged = fresh.checkpoint(eager=True)
-    count = staged.count()
-    if count or not path_exists(spark, table_path):
+    if not staged.isEmpty() or not path_exists(spark, table_path):
         staged.write.mode("append").parquet(table_path)
-    return count
+    return staged
