@@ -169,3 +169,108 @@ def split_delivery(feed: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     """(earlier, later) rows: date folder before ``day``, and the rest."""
     earlier = F.coalesce(date_folder(F.col("file_name")) < F.lit(day), F.lit(False))
     return feed.where(earlier), feed.where(~earlier)
+
+
+# The audits stated in SQL (DuckDB dialect), for the tests.
+DEDUP_FIRST_WINS_SQL = """
+SELECT ride_id, first(file_name ORDER BY file_name, line_no) AS file_name,
+       first(line_no ORDER BY file_name, line_no) AS line_no, count(*) AS copies,
+       count(DISTINCT (ride_id, vehicle_id, time_ride_start, time_ride_end, start_lat, start_lng,
+                       end_lat, end_lng, gross_amount)) AS versions
+FROM ride_feed GROUP BY ride_id"""
+
+CONSTRAINT_AUDIT_SQL = """
+WITH per_key AS (
+  SELECT 'ride_feed' AS t, ride_id AS k, count(*) AS n,
+         count(DISTINCT (ride_id, vehicle_id, time_ride_start, time_ride_end, start_lat,
+                         start_lng, end_lat, end_lng, gross_amount)) AS v
+  FROM ride_feed GROUP BY ride_id
+  UNION ALL
+  SELECT 'deployment_feed', task_id, count(*),
+         count(DISTINCT (task_id, vehicle_id, time_task_created, time_task_resolved))
+  FROM deployment_feed GROUP BY task_id
+  UNION ALL
+  SELECT 'pickup_feed', task_id, count(*),
+         count(DISTINCT (task_id, vehicle_id, qr_code, time_task_created, time_task_resolved))
+  FROM pickup_feed GROUP BY task_id),
+totals AS (
+  SELECT t, sum(n) AS rows_, count(k) AS distinct_keys,
+         coalesce(sum(CASE WHEN k IS NULL THEN n END), 0) AS null_keys,
+         count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS repeated_keys,
+         count(*) FILTER (WHERE k IS NOT NULL AND v > 1) AS conflicting_keys
+  FROM per_key GROUP BY t)
+SELECT t AS table_name, 'rows' AS check_name, rows_ AS violations FROM totals
+UNION ALL SELECT t, 'distinct_keys', distinct_keys FROM totals
+UNION ALL SELECT t, 'null_keys', null_keys FROM totals
+UNION ALL SELECT t, 'repeated_keys', repeated_keys FROM totals
+UNION ALL SELECT t, 'conflicting_keys', conflicting_keys FROM totals
+UNION ALL SELECT 'deployment_feed', 'task_in_both', count(DISTINCT task_id)
+  FROM deployment_feed WHERE task_id IN (SELECT task_id FROM pickup_feed)"""
+
+CONFLICTING_REDELIVERIES_SQL = """
+SELECT task_id,
+       count(DISTINCT (vehicle_id, time_task_created, time_task_resolved)) AS versions,
+       first(file_name ORDER BY file_name, line_no) AS first_file,
+       first(file_name ORDER BY file_name DESC, line_no DESC) AS last_file,
+       first(time_task_resolved ORDER BY file_name, line_no) AS kept_resolved,
+       first(time_task_resolved ORDER BY file_name DESC, line_no DESC) AS last_resolved,
+       first(time_task_resolved ORDER BY file_name, line_no) IS NULL
+         AND count(time_task_resolved) > 0 AS resolved_lost
+FROM deployment_feed GROUP BY task_id
+HAVING count(DISTINCT (vehicle_id, time_task_created, time_task_resolved)) > 1"""
+
+LATE_ARRIVING_RIDES_SQL = """
+WITH first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY file_name, line_no)
+                 AS rn FROM ride_feed) WHERE rn = 1),
+dated AS (
+  SELECT *, CASE WHEN regexp_matches(split_part(file_name, '/', 2), '^\\d{4}-\\d{2}-\\d{2}$')
+                 THEN TRY_CAST(split_part(file_name, '/', 2) AS DATE) END AS delivery_date
+  FROM first)
+SELECT ride_id, vehicle_id, time_ride_start, file_name,
+       CAST(delivery_date - CAST(timezone('UTC', time_ride_start) AS DATE) AS INTEGER)
+         AS lateness_days
+FROM dated
+WHERE delivery_date - CAST(timezone('UTC', time_ride_start) AS DATE) > 1"""
+
+FEED_QUALITY_BY_FILE_SQL = """
+WITH r AS (
+  SELECT 'ride_feed' AS feed, file_name, vehicle_id,
+         time_ride_start IS NULL OR time_ride_end IS NULL AS missing_time,
+         row_number() OVER (PARTITION BY ride_id ORDER BY file_name, line_no) AS rk
+  FROM ride_feed
+  UNION ALL
+  SELECT 'deployment_feed', file_name, vehicle_id,
+         time_task_created IS NULL OR time_task_resolved IS NULL,
+         row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no)
+  FROM deployment_feed
+  UNION ALL
+  SELECT 'pickup_feed', file_name, vehicle_id,
+         time_task_created IS NULL OR time_task_resolved IS NULL,
+         row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no)
+  FROM pickup_feed)
+SELECT feed, file_name, count(*) AS rows, count(*) FILTER (WHERE rk > 1) AS repeated_key_rows,
+       count(*) FILTER (WHERE vehicle_id IS NULL) AS null_vehicle,
+       count(*) FILTER (WHERE missing_time) AS null_time
+FROM r GROUP BY feed, file_name"""
+
+UNRESOLVED_DEPLOYMENTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no) AS rn,
+         count(time_task_resolved) OVER (PARTITION BY task_id) AS resolved_rows
+  FROM deployment_feed)
+SELECT task_id, vehicle_id, time_task_created, resolved_rows > 0 AS resolved_later
+FROM ranked WHERE rn = 1 AND time_task_resolved IS NULL"""
+
+INSERT_IF_ABSENT_SQL = """
+WITH tagged AS (
+  SELECT *, coalesce(split_part(file_name, '/', 2) < '2026-05-01'
+                     AND strpos(file_name, '/') > 0, false) AS earlier
+  FROM deployment_feed),
+stored AS (
+  SELECT task_id FROM tagged WHERE earlier GROUP BY task_id),
+staged AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no)
+                 AS rn FROM tagged WHERE NOT earlier) WHERE rn = 1)
+SELECT task_id, vehicle_id, time_task_created, time_task_resolved, file_name, line_no
+FROM staged WHERE task_id NOT IN (SELECT task_id FROM stored)"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators.asof import DEFAULT_BUCKET_SECONDS, next_later_time
+from curbside.plans.stored import STORED_TABLES_SQL_CTES
 
 
 def vehicle_qr_map(pickups: DataFrame) -> DataFrame:
@@ -130,17 +131,15 @@ def pickup_ties(pairs: DataFrame) -> DataFrame:
                  .where(F.col("pickups") >= 2))
 
 
-def unmatched_pickups(deployments: DataFrame, pickups: DataFrame, pairs: DataFrame,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def unmatched_pickups(deployments: DataFrame, pickups: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pickups that close no deployment, with the first reason that applies:
     null_vehicle, null_time, no_prior_deployment, superseded."""
     closing = pairs.where(F.col("pickup_task_id").isNotNull()).select(
         F.col("pickup_task_id").alias("task_id")).distinct()
     idle = pickups.join(closing, "task_id", "left_anti")
-    # Latest deployment strictly before each pickup: the as-of join backwards,
-    # written forwards on negated time order is not needed -- a pickup has a
-    # prior deployment exactly when the earliest resolved time of its vehicle
-    # is before its created time.
+    # A pickup has a deployment resolved strictly before it exactly when the
+    # vehicle's earliest resolved time is before the pickup's created time,
+    # so one row per vehicle answers it.
     earliest = (deployments.where(F.col("vehicle_id").isNotNull()
                                   & F.col("time_task_resolved").isNotNull())
                            .groupBy("vehicle_id")
@@ -154,3 +153,68 @@ def unmatched_pickups(deployments: DataFrame, pickups: DataFrame, pairs: DataFra
                .otherwise("superseded"))
     return with_first.select("task_id", "vehicle_id", "qr_code", "time_task_created",
                              reason.alias("reason"))
+
+
+# The cycles stated in SQL (DuckDB dialect): an inequality join ranked per
+# deployment, the classic formulation.  The Spark plan above is a sweep; the
+# two share no logic, so the tests compare them.
+CYCLES_SQL_CTES = STORED_TABLES_SQL_CTES + """,
+vehicles AS (SELECT DISTINCT vehicle_id, qr_code FROM stored_pickups),
+ranked AS (
+  SELECT d.task_id AS deployment_task_id, p.task_id AS pickup_task_id, d.vehicle_id,
+         v.qr_code, d.time_task_resolved AS time_deployment, p.time_task_created AS time_pickup,
+         rank() OVER (PARTITION BY d.vehicle_id, d.task_id ORDER BY p.time_task_created) AS rk
+  FROM stored_deployments d
+  LEFT JOIN vehicles v ON d.vehicle_id = v.vehicle_id
+  LEFT JOIN stored_pickups p
+    ON d.vehicle_id = p.vehicle_id AND d.time_task_resolved < p.time_task_created),
+cycles AS (
+  SELECT deployment_task_id, pickup_task_id, vehicle_id, qr_code, time_deployment, time_pickup
+  FROM ranked WHERE rk = 1),
+next_time AS (
+  SELECT d.task_id, min(p.time_task_created) AS t
+  FROM stored_deployments d JOIN stored_pickups p
+    ON p.vehicle_id = d.vehicle_id AND p.time_task_created > d.time_task_resolved
+  GROUP BY d.task_id),
+pairs AS (
+  SELECT d.task_id AS deployment_task_id, d.vehicle_id, d.time_task_resolved AS time_deployment,
+         p.task_id AS pickup_task_id, p.time_task_created AS time_pickup
+  FROM stored_deployments d
+  LEFT JOIN next_time n ON n.task_id = d.task_id
+  LEFT JOIN stored_pickups p ON p.vehicle_id = d.vehicle_id AND p.time_task_created = n.t)
+"""
+
+DEPLOYMENT_CYCLES_SQL = f"WITH {CYCLES_SQL_CTES} SELECT * FROM cycles"
+VEHICLE_QR_MAP_SQL = f"WITH {STORED_TABLES_SQL_CTES} SELECT DISTINCT vehicle_id, qr_code FROM stored_pickups"
+DEPLOYMENTS_WITH_QR_SQL = f"""WITH {STORED_TABLES_SQL_CTES},
+codes AS (SELECT DISTINCT vehicle_id, qr_code FROM stored_pickups WHERE vehicle_id IS NOT NULL)
+SELECT d.task_id, d.vehicle_id, d.time_task_resolved, c.qr_code
+FROM stored_deployments d LEFT JOIN codes c ON c.vehicle_id = d.vehicle_id"""
+NEXT_PICKUP_ASOF_SQL = f"WITH {CYCLES_SQL_CTES} SELECT * FROM pairs"
+NEXT_PICKUP_RANK_SQL = f"""WITH {CYCLES_SQL_CTES}
+SELECT *, count(pickup_task_id) OVER (PARTITION BY deployment_task_id) AS tied FROM pairs"""
+OVERLAPPING_CYCLES_SQL = f"""WITH {CYCLES_SQL_CTES}
+SELECT pickup_task_id, min(vehicle_id) AS vehicle_id, min(time_pickup) AS time_pickup,
+       count(DISTINCT deployment_task_id) AS deployments,
+       min(time_deployment) AS earliest_deployment
+FROM pairs WHERE pickup_task_id IS NOT NULL
+GROUP BY pickup_task_id HAVING count(DISTINCT deployment_task_id) >= 2"""
+PICKUP_TIES_SQL = f"""WITH {CYCLES_SQL_CTES}
+SELECT deployment_task_id, min(vehicle_id) AS vehicle_id, min(time_pickup) AS time_pickup,
+       count(*) AS pickups, list_sort(list(pickup_task_id)) AS pickup_task_ids
+FROM pairs WHERE pickup_task_id IS NOT NULL
+GROUP BY deployment_task_id HAVING count(*) >= 2"""
+UNMATCHED_PICKUPS_SQL = f"""WITH {CYCLES_SQL_CTES}
+SELECT p.task_id, p.vehicle_id, p.qr_code, p.time_task_created,
+  CASE WHEN p.vehicle_id IS NULL THEN 'null_vehicle'
+       WHEN p.time_task_created IS NULL THEN 'null_time'
+       WHEN NOT EXISTS (SELECT 1 FROM stored_deployments d
+                        WHERE d.vehicle_id = p.vehicle_id
+                          AND d.time_task_resolved < p.time_task_created)
+         THEN 'no_prior_deployment'
+       ELSE 'superseded' END AS reason
+FROM stored_pickups p
+WHERE p.task_id NOT IN (SELECT pickup_task_id FROM pairs WHERE pickup_task_id IS NOT NULL)"""
+CYCLES_SINCE_DATE_SQL = f"""WITH {CYCLES_SQL_CTES}
+SELECT * FROM cycles WHERE time_deployment >= TIMESTAMPTZ '2026-05-01 00:00:00+00'"""
+CYCLES_FOR_QR_SQL = f"WITH {CYCLES_SQL_CTES} SELECT * FROM cycles WHERE qr_code = 'ZZ00000'"

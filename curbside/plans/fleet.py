@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from curbside.operators.interval import DEFAULT_BUCKET_SECONDS, events_in_windows
 from curbside.operators.numbering import bucketed_row_number
-from curbside.plans.cycles import cycle_windows
+from curbside.plans.cycles import CYCLES_SQL_CTES, cycle_windows
+from curbside.plans.stored import STORED_TABLES_SQL_CTES
 
 WINDOW_COLUMNS = ["deployment_task_id", "pickup_task_id", "vehicle_id",
                   "time_deployment", "time_pickup"]
@@ -199,3 +200,92 @@ def vehicles_with_many_codes(pairs: DataFrame) -> DataFrame:
                       F.array_sort(F.collect_list("qr_code")).alias("qr_codes"),
                       F.max(F.col("qr_code").isNull()).alias("has_null_code"))
                  .where(F.col("codes") >= 2))
+
+
+# Fleet figures stated in SQL (DuckDB dialect), for the tests.
+MEMBERS_SQL_CTES = CYCLES_SQL_CTES + """,
+windows AS (
+  SELECT DISTINCT deployment_task_id, pickup_task_id, vehicle_id, time_deployment, time_pickup
+  FROM cycles),
+members AS (
+  SELECT w.*, r.ride_id, r.time_ride_start, r.time_ride_end, r.gross_amount, r.distance
+  FROM windows w JOIN stored_rides r ON r.vehicle_id = w.vehicle_id
+  WHERE (w.time_pickup IS NOT NULL
+         AND r.time_ride_start BETWEEN w.time_deployment AND w.time_pickup
+         AND r.time_ride_end BETWEEN w.time_deployment AND w.time_pickup)
+     OR (w.time_pickup IS NULL AND r.time_ride_start >= w.time_deployment))
+"""
+
+RIDES_IN_CYCLE_SQL = f"""WITH {MEMBERS_SQL_CTES}
+SELECT deployment_task_id, pickup_task_id, vehicle_id, ride_id, time_ride_start, time_ride_end,
+       gross_amount FROM members"""
+RIDES_IN_CLOSED_CYCLE_SQL = RIDES_IN_CYCLE_SQL + " WHERE pickup_task_id IS NOT NULL"
+RIDES_IN_OPEN_CYCLE_SQL = f"""WITH {MEMBERS_SQL_CTES}
+SELECT deployment_task_id, vehicle_id, ride_id, time_ride_start, time_ride_end, gross_amount
+FROM members WHERE pickup_task_id IS NULL"""
+CYCLE_REVENUE_SQL = f"""WITH {MEMBERS_SQL_CTES}
+SELECT w.deployment_task_id, w.pickup_task_id, w.vehicle_id, w.time_deployment, w.time_pickup,
+       count(m.ride_id) AS rides, coalesce(sum(m.gross_amount), 0.0) AS revenue,
+       coalesce(sum(m.distance), 0.0) AS distance_km
+FROM windows w LEFT JOIN members m
+  ON m.deployment_task_id = w.deployment_task_id
+ AND m.pickup_task_id IS NOT DISTINCT FROM w.pickup_task_id
+GROUP BY ALL"""
+RIDES_OUTSIDE_CYCLES_SQL = f"""WITH {MEMBERS_SQL_CTES}
+SELECT ride_id, vehicle_id, time_ride_start, time_ride_end, gross_amount FROM stored_rides
+WHERE vehicle_id IS NOT NULL AND time_ride_start IS NOT NULL
+  AND ride_id NOT IN (SELECT ride_id FROM members)"""
+VEHICLE_UTILISATION_SQL = f"""WITH {MEMBERS_SQL_CTES},
+per_dep AS (SELECT deployment_task_id, vehicle_id, min(time_deployment) AS t0,
+                   min(time_pickup) AS t1
+            FROM pairs WHERE vehicle_id IS NOT NULL GROUP BY ALL),
+street AS (SELECT vehicle_id, count(t1) AS closed,
+                  coalesce(sum(epoch_us(t1) - epoch_us(t0)) / 3600000000.0, 0.0) AS street_hours
+           FROM per_dep GROUP BY vehicle_id),
+rides AS (SELECT vehicle_id, count(*) AS rides, coalesce(sum(gross_amount), 0.0) AS revenue
+          FROM (SELECT DISTINCT vehicle_id, ride_id, gross_amount FROM members) GROUP BY vehicle_id),
+deps AS (SELECT vehicle_id, count(*) AS deployments FROM stored_deployments
+         WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id)
+SELECT d.vehicle_id, d.deployments, coalesce(s.closed, 0) AS closed,
+       coalesce(s.street_hours, 0.0) AS street_hours, coalesce(r.rides, 0) AS rides,
+       coalesce(r.revenue, 0.0) AS revenue
+FROM deps d LEFT JOIN street s USING (vehicle_id) LEFT JOIN rides r USING (vehicle_id)"""
+DAILY_FLEET_SUMMARY_SQL = f"""WITH {STORED_TABLES_SQL_CTES}
+SELECT CAST(timezone('UTC', time_ride_start) AS DATE) AS day, count(*) AS rides,
+       count(DISTINCT vehicle_id) AS vehicles, coalesce(sum(gross_amount), 0.0) AS revenue,
+       coalesce(sum(distance), 0.0) AS distance_km,
+       count(*) FILTER (WHERE gross_amount IS NULL) AS unpriced
+FROM stored_rides WHERE time_ride_start IS NOT NULL GROUP BY 1"""
+RIDE_ANOMALIES_SQL = f"""WITH {STORED_TABLES_SQL_CTES},
+flagged AS (
+  SELECT ride_id, list_filter([
+    CASE WHEN vehicle_id IS NULL THEN 'null_vehicle' END,
+    CASE WHEN time_ride_start IS NULL THEN 'null_start' END,
+    CASE WHEN time_ride_end IS NULL THEN 'null_end' END,
+    CASE WHEN time_ride_end < time_ride_start THEN 'end_before_start' END,
+    CASE WHEN start_lat IS NULL OR start_lng IS NULL OR end_lat IS NULL OR end_lng IS NULL
+         THEN 'null_coordinate' END,
+    CASE WHEN (start_lat = 0 AND start_lng = 0) OR (end_lat = 0 AND end_lng = 0)
+         THEN 'zero_point' END,
+    CASE WHEN abs(start_lat) > 90 OR abs(start_lng) > 180 OR abs(end_lat) > 90
+              OR abs(end_lng) > 180 THEN 'out_of_range' END,
+    CASE WHEN distance = 0 THEN 'zero_distance' END,
+    CASE WHEN gross_amount IS NULL THEN 'null_amount' END,
+    CASE WHEN gross_amount < 0 THEN 'negative_amount' END], lambda x: x IS NOT NULL) AS flags
+  FROM stored_rides)
+SELECT ride_id, flags FROM flagged WHERE len(flags) > 0"""
+QR_CODE_HISTORY_SQL = f"""WITH {STORED_TABLES_SQL_CTES}
+SELECT vehicle_id, qr_code, count(*) AS pickups, min(time_task_created) AS first_seen,
+       max(time_task_created) AS last_seen
+FROM stored_pickups WHERE vehicle_id IS NOT NULL AND qr_code IS NOT NULL GROUP BY ALL"""
+SHARED_QR_CODES_SQL = f"""WITH {STORED_TABLES_SQL_CTES}
+SELECT qr_code, count(DISTINCT vehicle_id) AS vehicles,
+       list_sort(list(DISTINCT vehicle_id)) AS vehicle_ids
+FROM stored_pickups WHERE vehicle_id IS NOT NULL AND qr_code IS NOT NULL
+GROUP BY qr_code HAVING count(DISTINCT vehicle_id) >= 2"""
+VEHICLES_WITH_MANY_CODES_SQL = f"""WITH {STORED_TABLES_SQL_CTES}
+SELECT vehicle_id, count(DISTINCT qr_code) AS codes,
+       list_sort(list(DISTINCT qr_code) FILTER (WHERE qr_code IS NOT NULL)) AS qr_codes,
+       bool_or(qr_code IS NULL) AS has_null_code
+FROM stored_pickups WHERE vehicle_id IS NOT NULL
+GROUP BY vehicle_id HAVING count(DISTINCT qr_code) >= 2"""

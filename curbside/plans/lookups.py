@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside import schemas
+from curbside.plans.report import REPORT_SQL_CTES
 
 TOP_CODES = 20
 
@@ -66,3 +67,12 @@ def top_looked_up_codes(lookups: DataFrame, k: int = TOP_CODES) -> DataFrame:
     """
     counts = lookups.groupBy("qr_code").agg(F.count("*").cast("double").alias("lookups_estimate"))
     return counts.orderBy(F.col("lookups_estimate").desc(), F.col("qr_code")).limit(k)
+
+
+# Request traffic stated in SQL (DuckDB dialect), for the tests.
+QR_LOOKUP_TRAFFIC_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT q.qr_code, count(*) AS lookups, count(DISTINCT client) AS clients,
+       min(requested_at) AS first_requested, max(requested_at) AS last_requested,
+       coalesce(min(s.status), 'not_found') AS status
+FROM qr_lookups q LEFT JOIN statuses s ON s.qr_code = q.qr_code
+GROUP BY q.qr_code"""

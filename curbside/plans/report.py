@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from curbside import schemas
 from curbside.functions.render import iso_utc_text, point, shortest_float_text
 from curbside.operators.interval import DEFAULT_BUCKET_SECONDS, events_in_windows
+from curbside.plans.cycles import CYCLES_SQL_CTES
 
 REPORT_SIZE = 5
 
@@ -221,3 +222,60 @@ def lookup_status(lookups: DataFrame, report: DataFrame) -> DataFrame:
                    .join(statuses, "qr_code", "left")
                    .select("lookup_id", "qr_code",
                            F.coalesce("status", F.lit(schemas.STATUS_NOT_FOUND)).alias("status")))
+
+
+# Report parts stated in SQL (DuckDB dialect) for the tests, with the same
+# tie-breaks as above: cycles by deployment then pickup id, rides by ride_id.
+REPORT_SQL_CTES = CYCLES_SQL_CTES + """,
+kept AS (
+  SELECT * FROM (
+    SELECT qr_code, deployment_task_id, pickup_task_id, vehicle_id, time_deployment, time_pickup,
+           row_number() OVER (PARTITION BY qr_code ORDER BY time_deployment DESC NULLS FIRST,
+                              deployment_task_id ASC NULLS LAST,
+                              pickup_task_id ASC NULLS LAST) AS position
+    FROM cycles WHERE qr_code IS NOT NULL) WHERE position <= 5),
+latest AS (SELECT * FROM kept WHERE position = 1),
+candidates AS (
+  SELECT l.qr_code, r.*
+  FROM latest l JOIN stored_rides r ON r.vehicle_id = l.vehicle_id
+  WHERE l.time_deployment IS NOT NULL AND (
+    (l.time_pickup IS NOT NULL
+     AND r.time_ride_start BETWEEN l.time_deployment AND l.time_pickup
+     AND r.time_ride_end BETWEEN l.time_deployment AND l.time_pickup)
+    OR (l.time_pickup IS NULL AND r.time_ride_start >= l.time_deployment))),
+top_rides AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY qr_code
+                                 ORDER BY gross_amount DESC NULLS FIRST, ride_id) AS revenue_rank
+    FROM candidates) WHERE revenue_rank <= 5),
+statuses AS (
+  SELECT qr_code, CASE WHEN time_deployment IS NULL THEN 'unresolved_deployment' ELSE 'ok' END
+         AS status
+  FROM latest)
+"""
+
+LATEST_N_CYCLES_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT qr_code, position, deployment_task_id, pickup_task_id, vehicle_id, time_deployment,
+       time_pickup FROM kept"""
+LATEST_CYCLE_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT qr_code, deployment_task_id, pickup_task_id, vehicle_id, time_deployment, time_pickup,
+       time_pickup IS NULL AS is_open FROM latest"""
+TOP_RIDES_BY_REVENUE_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT qr_code, revenue_rank, ride_id, gross_amount, time_ride_start, time_ride_end
+FROM top_rides"""
+TOP_RIDES_CHRONOLOGICAL_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT qr_code,
+       row_number() OVER (PARTITION BY qr_code ORDER BY time_ride_start, revenue_rank) AS position,
+       ride_id, time_ride_start, gross_amount
+FROM top_rides"""
+DEPLOYMENT_BACKFILL_SQL = f"""WITH {REPORT_SQL_CTES},
+k AS (SELECT qr_code, count(*) AS n FROM top_rides GROUP BY qr_code),
+rest AS (SELECT qr_code, count(*) AS n FROM kept WHERE position > 1 GROUP BY qr_code)
+SELECT s.qr_code, coalesce(k.n, 0) AS rides_count, coalesce(rest.n, 0) AS remaining_cycles,
+       CASE WHEN coalesce(k.n, 0) >= 5 THEN NULL
+            ELSE least(5 - coalesce(k.n, 0), coalesce(rest.n, 0)) END AS deployments_count
+FROM statuses s LEFT JOIN k ON k.qr_code = s.qr_code LEFT JOIN rest ON rest.qr_code = s.qr_code
+WHERE s.status = 'ok'"""
+VEHICLE_LOOKUP_STATUS_SQL = f"""WITH {REPORT_SQL_CTES}
+SELECT q.lookup_id, q.qr_code, coalesce(s.status, 'not_found') AS status
+FROM qr_lookups q LEFT JOIN statuses s ON s.qr_code = q.qr_code"""

@@ -40,3 +40,36 @@ def stored_pickups(pickup_feed: DataFrame) -> DataFrame:
 def ride_distances(ride_feed: DataFrame) -> DataFrame:
     """(ride_id, distance) of every stored ride."""
     return stored_rides(ride_feed).select("ride_id", "distance")
+
+
+# The same tables stated in SQL (DuckDB dialect, tables as views named like
+# the delivered tables), used by the tests as an independent statement of
+# the first-wins rule and the distance formula.
+STORED_TABLES_SQL_CTES = """
+stored_rides AS (
+  SELECT ride_id, vehicle_id, time_ride_start, time_ride_end,
+         start_lat, start_lng, end_lat, end_lng,
+         CASE WHEN start_lat IS NULL OR start_lng IS NULL OR end_lat IS NULL OR end_lng IS NULL
+              THEN NULL
+              ELSE 2 * 3958.747716 * asin(least(1.0, sqrt(
+                     pow(sin(radians(end_lat - start_lat) / 2), 2)
+                     + cos(radians(start_lat)) * cos(radians(end_lat))
+                       * pow(sin(radians(end_lng - start_lng) / 2), 2)))) * 1.609
+         END AS distance,
+         gross_amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY file_name, line_no) AS rn
+        FROM ride_feed) WHERE rn = 1),
+stored_deployments AS (
+  SELECT task_id, vehicle_id, time_task_created, time_task_resolved
+  FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no) AS rn
+        FROM deployment_feed) WHERE rn = 1),
+stored_pickups AS (
+  SELECT task_id, vehicle_id, qr_code, time_task_created, time_task_resolved
+  FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no) AS rn
+        FROM pickup_feed) WHERE rn = 1)
+"""
+
+STORED_RIDES_SQL = f"WITH {STORED_TABLES_SQL_CTES} SELECT * FROM stored_rides"
+STORED_DEPLOYMENTS_SQL = f"WITH {STORED_TABLES_SQL_CTES} SELECT * FROM stored_deployments"
+STORED_PICKUPS_SQL = f"WITH {STORED_TABLES_SQL_CTES} SELECT * FROM stored_pickups"
+RIDE_DISTANCE_SQL = f"WITH {STORED_TABLES_SQL_CTES} SELECT ride_id, distance FROM stored_rides"
