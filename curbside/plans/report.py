@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside import schemas
-from curbside.functions.render import iso_utc_text, point, shortest_float_text
+from curbside.functions.render import iso_utc_text, point, with_float_text
 from curbside.operators.interval import DEFAULT_BUCKET_SECONDS, events_in_windows
 from curbside.plans.cycles import CYCLES_SQL_CTES
 
@@ -82,17 +82,22 @@ def top_rides_chronological(top: DataFrame) -> DataFrame:
     return top.withColumn("position", F.row_number().over(order))
 
 
-def ride_item(prefix: str = "") -> F.Column:
-    """The report's ride item from stored ride columns."""
-    def c(name: str) -> F.Column:
-        return F.col(f"{prefix}{name}")
+def with_ride_texts(rides: DataFrame) -> DataFrame:
+    """Add the report's number texts of a ride: ``_revenue_text`` and
+    ``_distance_text``."""
+    return with_float_text(rides, {"_revenue_text": "gross_amount",
+                                   "_distance_text": "distance"})
+
+
+def ride_item() -> F.Column:
+    """The report's ride item, from ride columns plus ``with_ride_texts``."""
     return F.struct(
-        shortest_float_text(c("gross_amount")).alias("revenue"),
-        shortest_float_text(c("distance")).alias("ride_distance"),
-        iso_utc_text(c("time_ride_start")).alias("time_ride_start"),
-        iso_utc_text(c("time_ride_end")).alias("time_ride_end"),
-        point(c("start_lat"), c("start_lng")).alias("start_point"),
-        point(c("end_lat"), c("end_lng")).alias("end_point"),
+        F.col("_revenue_text").alias("revenue"),
+        F.col("_distance_text").alias("ride_distance"),
+        iso_utc_text(F.col("time_ride_start")).alias("time_ride_start"),
+        iso_utc_text(F.col("time_ride_end")).alias("time_ride_end"),
+        point(F.col("start_lat"), F.col("start_lng")).alias("start_point"),
+        point(F.col("end_lat"), F.col("end_lng")).alias("end_point"),
     )
 
 
@@ -105,7 +110,8 @@ def deployment_item() -> F.Column:
 
 def ride_view(rides: DataFrame) -> DataFrame:
     """Every stored ride rendered as a report ride item, flattened."""
-    return rides.select("ride_id", ride_item().alias("item")).select("ride_id", "item.*")
+    return (with_ride_texts(rides).select("ride_id", ride_item().alias("item"))
+            .select("ride_id", "item.*"))
 
 
 def deployment_view(cycles: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ class ReportParts:
 
     def ride_lists(self) -> DataFrame:
         """(qr_code, rides_count, rides) for codes with at least one ride."""
-        return (self.chronological
+        return (with_ride_texts(self.chronological)
                 .groupBy("qr_code")
                 .agg(F.count("*").alias("rides_count"),
                      F.array_sort(F.collect_list(F.struct(
