@@ -124,8 +124,7 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     base = root.rstrip("/")
     schema = "object_name string, updated_at timestamp, body string"
     try:
-        df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-                   .text(base))
+        df = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
     except Exception as err:  # no such folder: nothing delivered yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
