@@ -60,10 +60,19 @@ def ride_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.ride_distances(FleetTables(spark, tables_dir).ride_feed)
 
 
-def _stored(spark: SparkSession, tables_dir: str):
+def _stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored deployments and pickups, materialised once in the shared folder:
+    the cycle plans read each several times."""
+    shared_dir(spark)
     t = FleetTables(spark, tables_dir)
-    return (stored.stored_deployments(t.deployment_feed),
-            stored.stored_pickups(t.pickup_feed))
+    return (stored.stored_deployments(t.deployment_feed).checkpoint(eager=True),
+            stored.stored_pickups(t.pickup_feed).checkpoint(eager=True))
+
+
+def _stored_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rides, materialised once for jobs that read them twice."""
+    shared_dir(spark)
+    return stored.stored_rides(FleetTables(spark, tables_dir).ride_feed).checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------------- cycles
@@ -154,10 +163,9 @@ def _published_cycles(spark: SparkSession, deployments: DataFrame, pickups: Data
 
 
 def _report_parts(spark: SparkSession, tables_dir: str) -> rep.ReportParts:
-    t = FleetTables(spark, tables_dir)
     deployments, pickups = _stored(spark, tables_dir)
     cycles = _published_cycles(spark, deployments, pickups)
-    return rep.ReportParts(cycles, stored.stored_rides(t.ride_feed))
+    return rep.ReportParts(cycles, _stored_rides(spark, tables_dir))
 
 
 def vehicle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,13 +378,14 @@ def unresolved_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- fleet
 
-def _members(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _members(spark: SparkSession, tables_dir: str,
+             stored_tables: tuple[DataFrame, DataFrame] | None = None
+             ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(cycles, rides, ride-in-window pairs), cycles read from a published
     snapshot so they are computed once."""
-    t = FleetTables(spark, tables_dir)
-    deployments, pickups = _stored(spark, tables_dir)
+    deployments, pickups = stored_tables or _stored(spark, tables_dir)
     cycles = _published_cycles(spark, deployments, pickups)
-    rides = stored.stored_rides(t.ride_feed)
+    rides = _stored_rides(spark, tables_dir)
     return cycles, rides, fleet.rides_in_cycle(cycles, rides)
 
 
@@ -410,7 +419,7 @@ def rides_outside_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: deployments, closed cycles, street hours, rides, revenue."""
     deployments, pickups = _stored(spark, tables_dir)
-    _, _, members = _members(spark, tables_dir)
+    _, _, members = _members(spark, tables_dir, (deployments, pickups))
     return fleet.vehicle_utilisation(deployments, cyc.next_pickups(deployments, pickups), members)
 
 

@@ -37,12 +37,10 @@ def deployments_with_qr(deployments: DataFrame, pickups: DataFrame) -> DataFrame
 
 
 def _attach_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    # NULL vehicles never match; keeping them out of the join keeps them out
-    # of a single hash partition.
-    keyed = rows.where(F.col("vehicle_id").isNotNull())
-    unkeyed = rows.where(F.col("vehicle_id").isNull()).withColumn(
-        "qr_code", F.lit(None).cast("string"))
-    return keyed.join(codes, "vehicle_id", "left").unionByName(unkeyed)
+    # NULL vehicles never match and keep one row with a NULL code.  A heavy
+    # NULL-key partition of this left join is split at run time by adaptive
+    # execution's skew handling, like any other hot key.
+    return rows.join(codes, "vehicle_id", "left")
 
 
 def next_pickups(deployments: DataFrame, pickups: DataFrame,
@@ -62,12 +60,9 @@ def next_pickups(deployments: DataFrame, pickups: DataFrame,
                       .select("vehicle_id", F.col("time_task_created").alias("time_pickup"),
                               F.col("task_id").alias("pickup_task_id")))
     cols = ["deployment_task_id", "vehicle_id", "time_deployment", "pickup_task_id", "time_pickup"]
-    matched = timed.where(F.col("time_pickup").isNotNull()).join(
-        closers, ["vehicle_id", "time_pickup"], "inner").select(*cols)
-    open_rows = (timed.where(F.col("time_pickup").isNull())
-                      .withColumn("pickup_task_id", F.lit(None).cast("string"))
-                      .select(*cols))
-    return matched.unionByName(open_rows)
+    # Deployments without a next pickup keep one row: their NULL time matches
+    # nothing in the left join.
+    return timed.join(closers, ["vehicle_id", "time_pickup"], "left").select(*cols)
 
 
 def next_pickup_rank(deployments: DataFrame, pickups: DataFrame,
