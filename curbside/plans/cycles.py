@@ -33,7 +33,8 @@ def deployments_with_qr(deployments: DataFrame, pickups: DataFrame) -> DataFrame
     """Every deployment with each code of its vehicle; one NULL-code row when
     the vehicle is NULL or has no pickup."""
     d = deployments.select("task_id", "vehicle_id", "time_task_resolved")
-    return _attach_codes(d, vehicle_codes(pickups))
+    return _attach_codes(d, vehicle_codes(pickups)).select(
+        "task_id", "vehicle_id", "time_task_resolved", "qr_code")
 
 
 def _attach_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
