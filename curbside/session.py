@@ -47,14 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and
-    it is used as is.  Only when it is unset (a laptop or a test) does this
-    fall back to a fresh local folder, and it records that folder in the
-    session so later calls agree.
+    it is used as is; a cluster session without it is an error, since a
+    machine-local folder would lose work with its executor.  Only a local
+    session (a laptop or a test) falls back to a fresh local folder, and it
+    records that folder in the session so later calls agree.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         conf_dir = tempfile.mkdtemp(prefix="curbside-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
     if spark.sparkContext.getCheckpointDir() is None:
