@@ -103,7 +103,13 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a pointer or a progress marker) atomically."""
+    """Write a small marker file once; an existing marker is left as it is.
+
+    The text goes to a temporary name first and is renamed into place, so a
+    reader never sees a half-written marker.
+    """
+    if path_exists(spark, path):
+        return
     if is_local_path(path):
         p = local_path(path)
         os.makedirs(os.path.dirname(p), exist_ok=True)
@@ -117,11 +123,9 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
     fs.rename(tmp, target)
 
 
