@@ -218,10 +218,17 @@ def vehicle_report_for_lookups(spark: SparkSession, tables_dir: str) -> DataFram
     return rep.report_for_codes(vehicle_report(spark, tables_dir), lookups)
 
 
+def _code_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(qr_code, status) of every code with cycles; the status needs only the
+    latest cycle, so no rides are read."""
+    deployments, pickups = _stored(spark, tables_dir)
+    return rep.code_statuses(cyc.deployment_cycles(deployments, pickups))
+
+
 def vehicle_lookup_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request with the status its code gets."""
     lookups = FleetTables(spark, tables_dir).qr_lookups
-    return rep.lookup_status(lookups, vehicle_report(spark, tables_dir))
+    return rep.lookup_status(lookups, _code_statuses(spark, tables_dir))
 
 
 def ride_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,20 +489,16 @@ def ride_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ lookups
 
-def _report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vehicle_report(spark, tables_dir)
-
-
 def qr_lookup_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested code text: volume, clients, first/last request, status."""
     lookups_df = FleetTables(spark, tables_dir).qr_lookups
-    return lookups.qr_lookup_traffic(lookups_df, _report_table(spark, tables_dir))
+    return lookups.qr_lookup_traffic(lookups_df, _code_statuses(spark, tables_dir))
 
 
 def lookup_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown requested codes and the reported codes they nearly match."""
     lookups_df = FleetTables(spark, tables_dir).qr_lookups
-    return lookups.lookup_near_matches(lookups_df, _report_table(spark, tables_dir))
+    return lookups.lookup_near_matches(lookups_df, _code_statuses(spark, tables_dir))
 
 
 def approx_top_looked_up_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

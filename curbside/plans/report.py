@@ -192,6 +192,15 @@ def vehicle_report(cycles: DataFrame, rides: DataFrame, n: int = REPORT_SIZE,
     return ReportParts(cycles, rides, n, bucket_seconds).report()
 
 
+def code_statuses(cycles: DataFrame) -> DataFrame:
+    """(qr_code, status) of every code with cycles, without building the
+    report: the status depends only on the latest cycle's deployment time."""
+    return latest_cycle(latest_n_cycles(cycles, 1)).select(
+        "qr_code",
+        F.when(F.col("time_deployment").isNull(), F.lit(schemas.STATUS_UNRESOLVED))
+         .otherwise(F.lit(schemas.STATUS_OK)).alias("status"))
+
+
 def report_for_codes(report: DataFrame, codes: DataFrame) -> DataFrame:
     """Answer requested codes (column ``qr_code``, exact text) with their
     report row, or status ``not_found`` and no lists."""
@@ -221,9 +230,12 @@ def report_json(report: DataFrame) -> DataFrame:
         F.when(F.col("status") == schemas.STATUS_OK, document).alias("document"))
 
 
-def lookup_status(lookups: DataFrame, report: DataFrame) -> DataFrame:
-    """Every logged request with the status its exact code text gets."""
-    statuses = report.select("qr_code", "status")
+def lookup_status(lookups: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every logged request with the status its exact code text gets.
+
+    ``statuses`` holds (qr_code, status), from ``code_statuses`` or a report.
+    """
+    statuses = statuses.select("qr_code", "status")
     return (lookups.select("lookup_id", "qr_code")
                    .join(statuses, "qr_code", "left")
                    .select("lookup_id", "qr_code",
