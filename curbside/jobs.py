@@ -570,3 +570,39 @@ def stream_lookup_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(
         "lookup_id bigint, qr_code string, status string, rides_count int, "
         "deployments_count int").parquet(f"{root}/answers")
+
+
+# ------------------------------------------------------- further fleet jobs
+
+def open_cycle_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open cycles with the hours since deployment, as of the latest
+    delivered event."""
+    deployments, pickups = _stored(spark, tables_dir)
+    rides = _stored_rides(spark, tables_dir)
+    as_of = fleet.latest_event_time(deployments, pickups, rides)
+    return fleet.open_cycle_age(cyc.deployment_cycles(deployments, pickups), as_of)
+
+
+def _report_of(spark: SparkSession, ride_rows: DataFrame, deployment_rows: DataFrame,
+               pickup_rows: DataFrame) -> DataFrame:
+    deployments = stored.stored_deployments(deployment_rows).checkpoint(eager=True)
+    pickups = stored.stored_pickups(pickup_rows).checkpoint(eager=True)
+    rides = stored.stored_rides(ride_rows).checkpoint(eager=True)
+    cycles = _published_cycles(spark, deployments, pickups)
+    root = fresh_dir(spark, "vehicle_report")
+    snapshots.publish_snapshot(rep.vehicle_report(cycles, rides), root)
+    return snapshots.read_snapshot(spark, root, schemas.REPORT)
+
+
+def vehicle_report_changes(spark: SparkSession, tables_dir: str,
+                           split_day: str = SPLIT_DAY) -> DataFrame:
+    """Codes whose report changed when the later delivery arrived: the report
+    over the earlier delivery against the report over both."""
+    shared_dir(spark)
+    t = FleetTables(spark, tables_dir)
+    ride_old, _ = audit.split_delivery(t.ride_feed, split_day)
+    dep_old, _ = audit.split_delivery(t.deployment_feed, split_day)
+    pick_old, _ = audit.split_delivery(t.pickup_feed, split_day)
+    before = _report_of(spark, ride_old, dep_old, pick_old)
+    after = _report_of(spark, t.ride_feed, t.deployment_feed, t.pickup_feed)
+    return rep.report_changes(before, after)

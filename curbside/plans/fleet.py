@@ -289,3 +289,36 @@ SELECT vehicle_id, count(DISTINCT qr_code) AS codes,
        bool_or(qr_code IS NULL) AS has_null_code
 FROM stored_pickups WHERE vehicle_id IS NOT NULL
 GROUP BY vehicle_id HAVING count(DISTINCT qr_code) >= 2"""
+
+
+def latest_event_time(deployments: DataFrame, pickups: DataFrame, rides: DataFrame):
+    """The latest time any stored row records: the 'now' of the delivered data."""
+    times = (deployments.select(F.max("time_task_resolved").alias("t"))
+             .unionByName(pickups.select(F.max("time_task_created").alias("t")))
+             .unionByName(rides.select(F.max("time_ride_start").alias("t"))))
+    return times.agg(F.max("t").alias("t")).first()["t"]
+
+
+def open_cycle_age(cycles: DataFrame, as_of) -> DataFrame:
+    """Open cycles (no pickup yet) with their codes and the hours the vehicle
+    has stood on the street since deployment, as of ``as_of``; oldest first
+    is what operators chase."""
+    open_rows = cycles.where(F.col("time_pickup").isNull() & F.col("time_deployment").isNotNull())
+    hours = ((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("time_deployment"))
+             / F.lit(3_600_000_000))
+    return (open_rows.groupBy("deployment_task_id", "vehicle_id", "time_deployment")
+                     .agg(F.array_sort(F.collect_set("qr_code")).alias("qr_codes"))
+                     .select("deployment_task_id", "vehicle_id", "qr_codes", "time_deployment",
+                             hours.alias("open_hours")))
+OPEN_CYCLE_AGE_SQL = f"""WITH {MEMBERS_SQL_CTES},
+as_of AS (SELECT max(t) AS t FROM (
+  SELECT max(time_task_resolved) AS t FROM stored_deployments
+  UNION ALL SELECT max(time_task_created) FROM stored_pickups
+  UNION ALL SELECT max(time_ride_start) FROM stored_rides))
+SELECT deployment_task_id, vehicle_id,
+       coalesce(list_sort(list(DISTINCT qr_code) FILTER (WHERE qr_code IS NOT NULL)), [])
+         AS qr_codes,
+       time_deployment,
+       (epoch_us((SELECT t FROM as_of)) - epoch_us(time_deployment)) / 3600000000.0 AS open_hours
+FROM cycles WHERE time_pickup IS NULL AND time_deployment IS NOT NULL
+GROUP BY deployment_task_id, vehicle_id, time_deployment"""

@@ -10,15 +10,13 @@ stored row never changes.  Importing the same objects again adds nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators.dedup import first_per_key
 from curbside.plans.stored import ride_distance_km
-from curbside.sources.csv_records import scan_prefix, typed_records
+from curbside.sources.csv_records import objects_under_prefix, scan_prefix, typed_records
 
 FEED_ORDER = ("rides", "deployments", "pickups")
 
@@ -44,8 +42,6 @@ def file_status(objects: DataFrame, feed: str) -> DataFrame:
     Empty and header-only objects count as loaded with zero records, unless
     they come after the first bad object.
     """
-    from curbside.sources.csv_records import objects_under_prefix
-
     prefix = schemas.FEEDS[feed][0]
     names = objects_under_prefix(objects, prefix).select("object_name")
     typed = scan_feed(objects, feed)
@@ -113,15 +109,6 @@ def new_rows(objects: DataFrame, stored: DataFrame, feed: str) -> DataFrame:
     return staged_rows(objects, feed).join(stored.select(key), key, "left_anti")
 
 
-@dataclass
-class ImportOutcome:
-    """What one import run did: the rejected object (if any) and the table."""
-
-    feed: str
-    rejected: str | None
-    table: DataFrame
-
-
 def rejected_object(objects: DataFrame, feed: str) -> str | None:
     """Name of the feed's rejected object, or None (one tiny row)."""
     row = (file_status(objects, feed).where(F.col("status") == "rejected")

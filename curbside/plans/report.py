@@ -297,3 +297,18 @@ WHERE s.status = 'ok'"""
 VEHICLE_LOOKUP_STATUS_SQL = f"""WITH {REPORT_SQL_CTES}
 SELECT q.lookup_id, q.qr_code, coalesce(s.status, 'not_found') AS status
 FROM qr_lookups q LEFT JOIN statuses s ON s.qr_code = q.qr_code"""
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Codes whose report differs between two reports: added, removed or
+    changed (status, rides or deployments), with both statuses."""
+    b = before.select("qr_code", F.struct("status", "rides", "deployments").alias("_before"))
+    a = after.select("qr_code", F.struct("status", "rides", "deployments").alias("_after"))
+    joined = b.join(a, "qr_code", "full_outer")
+    change = (F.when(F.col("_before").isNull(), F.lit("added"))
+               .when(F.col("_after").isNull(), F.lit("removed"))
+               .when(~F.col("_before").eqNullSafe(F.col("_after")), F.lit("changed")))
+    return (joined.select("qr_code", change.alias("change"),
+                          F.col("_before.status").alias("status_before"),
+                          F.col("_after.status").alias("status_after"))
+                  .where(F.col("change").isNotNull()))

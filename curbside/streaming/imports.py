@@ -16,7 +16,6 @@ that batch are appended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside import schemas
@@ -73,7 +72,3 @@ def object_stream(spark: SparkSession, folder: str, file_glob: str,
 def rejected_file(spark: SparkSession, table_path: str) -> str | None:
     """The object that stopped the feed's stream, if any."""
     return read_marker(spark, stop_marker(table_path))
-
-
-def sorted_objects(objects: DataFrame) -> DataFrame:
-    return objects.orderBy(F.col("object_name"))

@@ -51,6 +51,7 @@ CASES = {
     "shared_qr_codes": (jobs.shared_qr_codes, fleet.SHARED_QR_CODES_SQL),
     "vehicles_with_many_codes": (jobs.vehicles_with_many_codes, fleet.VEHICLES_WITH_MANY_CODES_SQL),
     "qr_lookup_traffic": (jobs.qr_lookup_traffic, lookups.QR_LOOKUP_TRAFFIC_SQL),
+    "open_cycle_age": (jobs.open_cycle_age, fleet.OPEN_CYCLE_AGE_SQL),
 }
 
 

@@ -224,3 +224,24 @@ def test_ride_and_deployment_views(spark, sf001):
             assert parsed.utcoffset() == dt.timedelta(0)
     views = jobs.deployment_view(spark, sf001).collect()
     assert all(v.time_deployment is None or v.time_deployment.endswith("+00:00") for v in views)
+
+
+def test_report_changes(spark):
+    schema = ("qr_code string, status string, rides array<string>, "
+              "deployments array<string>")
+    before = spark.createDataFrame([("A", "ok", ["r1"], None), ("B", "ok", None, []),
+                                    ("C", "unresolved_deployment", None, None)], schema)
+    after = spark.createDataFrame([("A", "ok", ["r1"], None), ("B", "ok", None, ["d1"]),
+                                   ("D", "ok", None, [])], schema)
+    from curbside.plans.report import report_changes
+    got = {r.qr_code: (r.change, r.status_before, r.status_after)
+           for r in report_changes(before, after).collect()}
+    assert got == {"B": ("changed", "ok", "ok"), "C": ("removed", "unresolved_deployment", None),
+                   "D": ("added", None, "ok")}
+
+
+def test_vehicle_report_changes_against_two_reports(spark, sf001):
+    changes = {r.qr_code: r.change for r in jobs.vehicle_report_changes(spark, sf001).collect()}
+    after = {r.qr_code: r for r in jobs.vehicle_report(spark, sf001).collect()}
+    assert changes and all(changes[c] in ("added", "changed") for c in changes if c in after)
+    assert all(changes[c] == "removed" for c in changes if c not in after)
