@@ -11,7 +11,6 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from curbside.plans import stored
 from curbside.streaming import cycles as st_cycles
 from curbside.streaming import imports as st_imports
 from curbside.streaming import lookups as st_lookups
-from curbside.session import fresh_dir, shared_dir
+from curbside.session import fresh_dir, is_dir, shared_dir
 from curbside.sources import snapshots
 from curbside.sources.csv_records import scan_prefix as _scan_prefix
 from curbside.sources.tables import FleetTables
@@ -511,7 +510,7 @@ def approx_top_looked_up_codes(spark: SparkSession, tables_dir: str) -> DataFram
 def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     """(folder, glob) that streams exactly one delivered table."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return path, "*.parquet"
     return tables_dir.rstrip("/"), f"{name}.parquet"
 
