@@ -126,12 +126,14 @@ def unmatched_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cycles_since_date(spark: SparkSession, tables_dir: str, since=SINCE_DAY) -> DataFrame:
     """Cycles of deployments resolved at or after ``since`` (full pickup history)."""
-    return cyc.cycles_since(deployment_cycles(spark, tables_dir), since)
+    deployments, pickups = _stored(spark, tables_dir)
+    return cyc.cycles_since(deployments, pickups, since)
 
 
 def cycles_for_qr(spark: SparkSession, tables_dir: str, code: str = PLACEHOLDER_CODE) -> DataFrame:
     """All cycle rows carrying exactly ``code``."""
-    return cyc.cycles_for_qr(deployment_cycles(spark, tables_dir), code)
+    deployments, pickups = _stored(spark, tables_dir)
+    return cyc.cycles_for_qr(deployments, pickups, code)
 
 
 def deployment_view(spark: SparkSession, tables_dir: str) -> DataFrame:

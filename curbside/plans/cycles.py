@@ -85,18 +85,33 @@ def deployment_cycles(deployments: DataFrame, pickups: DataFrame,
     return _attach_codes(pairs, vehicle_codes(pickups)).select(*schemas.CYCLE_COLUMNS)
 
 
-def cycles_since(cycles: DataFrame, since) -> DataFrame:
+def cycles_since(deployments: DataFrame, pickups: DataFrame, since,
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Cycles whose deployment was resolved at or after ``since``.
 
-    Filter the finished cycles, not the deployments' inputs: closing pickups
-    and codes must still come from the full pickup history.
+    A deployment's cycle rows depend only on itself and its vehicle's
+    pickups, so the deployments are filtered first and the as-of join runs
+    on recent deployments only; closing pickups and codes still come from
+    the full pickup history.  Rows with a NULL deployment time are excluded.
     """
-    return cycles.where(F.col("time_deployment") >= F.lit(since).cast("timestamp"))
+    recent = deployments.where(F.col("time_task_resolved") >= F.lit(since).cast("timestamp"))
+    return deployment_cycles(recent, pickups, bucket_seconds)
+
 
+def cycles_for_qr(deployments: DataFrame, pickups: DataFrame, code: str,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """All cycle rows carrying exactly ``code`` (case and spaces count).
 
-def cycles_for_qr(cycles: DataFrame, code: str) -> DataFrame:
-    """All cycle rows carrying exactly ``code`` (case and spaces count)."""
-    return cycles.where(F.col("qr_code") == F.lit(code))
+    Only vehicles that ever had the code can yield such rows, and a
+    vehicle's cycles depend only on its own rows, so both inputs are cut
+    down to those vehicles before the as-of join.
+    """
+    vehicles = (pickups.where(F.col("qr_code") == F.lit(code))
+                       .where(F.col("vehicle_id").isNotNull())
+                       .select("vehicle_id").distinct())
+    d = deployments.join(vehicles, "vehicle_id", "left_semi")
+    p = pickups.join(vehicles, "vehicle_id", "left_semi")
+    return deployment_cycles(d, p, bucket_seconds).where(F.col("qr_code") == F.lit(code))
 
 
 def cycle_windows(cycles: DataFrame) -> DataFrame:
