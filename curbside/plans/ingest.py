@@ -35,16 +35,17 @@ def scan_feed(objects: DataFrame, feed: str) -> DataFrame:
     return typed_records(scan_prefix(objects, prefix), fields)
 
 
-def file_status(objects: DataFrame, feed: str) -> DataFrame:
+def file_status(objects: DataFrame, feed: str, typed: DataFrame | None = None) -> DataFrame:
     """One row per visible object of the feed: records, bad_records,
     first_bad_record and status (loaded, rejected, not_tried).
 
     Empty and header-only objects count as loaded with zero records, unless
-    they come after the first bad object.
+    they come after the first bad object.  ``typed`` may pass the feed's
+    already parsed records (``scan_feed``) so they are not parsed again.
     """
     prefix = schemas.FEEDS[feed][0]
     names = objects_under_prefix(objects, prefix).select("object_name")
-    typed = scan_feed(objects, feed)
+    typed = scan_feed(objects, feed) if typed is None else typed
     per_object = (typed.groupBy("object_name")
                        .agg(F.count("*").alias("records"),
                             F.count_if(F.col("bad")).alias("bad_records"),
@@ -87,17 +88,18 @@ def bad_csv_records(objects: DataFrame) -> DataFrame:
     return out
 
 
-def loadable_records(objects: DataFrame, feed: str) -> DataFrame:
+def loadable_records(objects: DataFrame, feed: str, typed: DataFrame | None = None) -> DataFrame:
     """Typed records of the objects an import loads (before the first bad one)."""
-    typed = scan_feed(objects, feed)
-    loaded = file_status(objects, feed).where(F.col("status") == "loaded").select("object_name")
+    typed = scan_feed(objects, feed) if typed is None else typed
+    loaded = (file_status(objects, feed, typed).where(F.col("status") == "loaded")
+              .select("object_name"))
     return typed.join(loaded, "object_name", "left_semi")
 
 
-def staged_rows(objects: DataFrame, feed: str) -> DataFrame:
+def staged_rows(objects: DataFrame, feed: str, typed: DataFrame | None = None) -> DataFrame:
     """The first loaded record per key, as stored-table rows."""
     key = schemas.FEEDS[feed][1]
-    rows = first_per_key(loadable_records(objects, feed), key, ("object_name", "record_no"))
+    rows = first_per_key(loadable_records(objects, feed, typed), key, ("object_name", "record_no"))
     if feed == "rides":
         rows = ride_distance_km(rows)
     return rows.select(*stored_columns(feed))
@@ -109,8 +111,8 @@ def new_rows(objects: DataFrame, stored: DataFrame, feed: str) -> DataFrame:
     return staged_rows(objects, feed).join(stored.select(key), key, "left_anti")
 
 
-def rejected_object(objects: DataFrame, feed: str) -> str | None:
+def rejected_object(objects: DataFrame, feed: str, typed: DataFrame | None = None) -> str | None:
     """Name of the feed's rejected object, or None (one tiny row)."""
-    row = (file_status(objects, feed).where(F.col("status") == "rejected")
+    row = (file_status(objects, feed, typed).where(F.col("status") == "rejected")
            .select("object_name").first())
     return None if row is None else row["object_name"]

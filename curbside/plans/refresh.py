@@ -44,10 +44,14 @@ def import_feed(spark: SparkSession, objects: DataFrame, table_path: str, feed:
     """
     shared_dir(spark)
     key = schemas.FEEDS[feed][1]
-    rejected = ingest.rejected_object(objects, feed)
+    # Parse the feed's objects once; the file decisions and the staged rows
+    # both read the parsed records.
+    typed = ingest.scan_feed(objects, feed).checkpoint(eager=True)
+    rejected = ingest.rejected_object(objects, feed, typed)
     if rejected is not None:
         log.warning("import %s: stopped at bad file %s", feed, rejected)
-    appended = snapshots.append_if_absent(spark, ingest.staged_rows(objects, feed), table_path, key)
+    appended = snapshots.append_if_absent(spark, ingest.staged_rows(objects, feed, typed),
+                                          table_path, key)
     table = spark.read.parquet(table_path)
     return ImportResult(feed, rejected, appended, table)
 

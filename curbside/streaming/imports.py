@@ -38,8 +38,9 @@ def import_micro_batch(spark: SparkSession, batch: DataFrame, table_path: str, f
         return
     prefix, key, _ = schemas.FEEDS[feed]
     objects = objects_under_prefix(batch, prefix).select("object_name", "body").checkpoint(eager=True)
-    rejected = ingest.rejected_object(objects, feed)
-    snapshots.append_if_absent(spark, ingest.staged_rows(objects, feed), table_path, key)
+    typed = ingest.scan_feed(objects, feed).checkpoint(eager=True)
+    rejected = ingest.rejected_object(objects, feed, typed)
+    snapshots.append_if_absent(spark, ingest.staged_rows(objects, feed, typed), table_path, key)
     if rejected is not None:
         write_marker(spark, marker, rejected)
 
