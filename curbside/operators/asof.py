@@ -19,8 +19,9 @@ task:
 4. The answer is the in-bucket time, else the later-bucket time.
 
 A key holding a third of all rows is thus spread over its buckets; the
-bucket width bounds the work of one task to one key's events in one window
-of time.
+bucket width (an hour by default) bounds the work of one task to one key's
+events in one window of time.  Finer buckets cost only a larger carry
+table, whose per-key groups still hold at most one row per bucket.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 86_400
+DEFAULT_BUCKET_SECONDS = 3_600
 
 
 def _bucket(col: str, width_us: int):

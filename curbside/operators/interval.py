@@ -9,8 +9,11 @@ and the equi join runs on (key, bucket).  Each (window, event) pair meets in
 exactly one bucket -- the event's -- so no pair is produced twice, and a
 busy key is spread over its buckets.
 
-Open windows reach up to the last bucket that holds an event, a single
-scalar computed from the events side.
+Closed windows are usually short, so they use fine buckets (six hours by
+default): a busy key's events are spread thinly, and a window spans only a
+few buckets.  Open windows reach up to the last bucket holding an event -- a
+single scalar computed from the events side -- so they use coarse buckets
+(a day) to keep their expansion small; a key has few open windows.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 86_400
+DEFAULT_BUCKET_SECONDS = 6 * 3_600
+OPEN_BUCKET_SECONDS = 86_400
 
 
 def _bucket_of(col: Column, width_us: int) -> Column:
@@ -53,7 +57,8 @@ def bucketed_windows(windows: DataFrame, start: str, end: str, last: int | None,
 def events_in_windows(windows: DataFrame, events: DataFrame, key: str,
                       win_start: str, win_end: str, ev_start: str, ev_end: str,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      events_key: str | None = None) -> DataFrame:
+                      events_key: str | None = None,
+                      open_bucket_seconds: int = OPEN_BUCKET_SECONDS) -> DataFrame:
     """All (window, event) pairs of the same non-NULL key where the event
     lies in the window.
 
@@ -62,25 +67,31 @@ def events_in_windows(windows: DataFrame, events: DataFrame, key: str,
     Open window (end NULL): ``ev_start >= start``; the event's end is ignored.
     Any comparison with NULL fails.  The window side keeps ``key``; the
     events side's key column (``events_key``, default the same name) is
-    dropped from the output.
+    dropped from the output.  Closed windows join on ``bucket_seconds``
+    buckets, open ones on ``open_bucket_seconds`` buckets.
     """
-    width_us = int(bucket_seconds) * 1_000_000
     ekey = events_key or key
+    fine_us, coarse_us = int(bucket_seconds) * 1_000_000, int(open_bucket_seconds) * 1_000_000
     ev = (events.where(F.col(ekey).isNotNull() & F.col(ev_start).isNotNull())
-                .withColumn("_iv_ebucket", _bucket_of(F.col(ev_start), width_us))
+                .withColumn("_iv_fine", _bucket_of(F.col(ev_start), fine_us))
+                .withColumn("_iv_coarse", _bucket_of(F.col(ev_start), coarse_us))
                 .withColumnRenamed(ekey, "_iv_key"))
-    last = last_bucket(ev, ev_start, bucket_seconds)
-    win = bucketed_windows(windows.where(F.col(key).isNotNull()), win_start, win_end,
-                           last, bucket_seconds)
+    keyed = windows.where(F.col(key).isNotNull())
     s, e = F.col(win_start), F.col(win_end)
     es, ee = F.col(ev_start), F.col(ev_end)
-    inside = F.when(
-        e.isNotNull(),
-        (es >= s) & (es <= e) & ee.isNotNull() & (ee >= s) & (ee <= e),
-    ).otherwise(es >= s)
-    joined = win.join(
-        ev,
-        (win[key] == ev["_iv_key"]) & (win["_iv_bucket"] == ev["_iv_ebucket"]),
-        "inner",
-    )
-    return joined.where(inside).drop("_iv_bucket", "_iv_ebucket", "_iv_key")
+
+    closed = bucketed_windows(keyed.where(e.isNotNull()), win_start, win_end, None,
+                              bucket_seconds)
+    closed_pairs = closed.join(
+        ev, (closed[key] == ev["_iv_key"]) & (closed["_iv_bucket"] == ev["_iv_fine"]), "inner"
+    ).where((es >= s) & (es <= e) & ee.isNotNull() & (ee >= s) & (ee <= e))
+
+    last = last_bucket(ev, ev_start, open_bucket_seconds)
+    open_ = bucketed_windows(keyed.where(e.isNull()), win_start, win_end, last,
+                             open_bucket_seconds)
+    open_pairs = open_.join(
+        ev, (open_[key] == ev["_iv_key"]) & (open_["_iv_bucket"] == ev["_iv_coarse"]), "inner"
+    ).where(es >= s)
+
+    helpers = ("_iv_bucket", "_iv_fine", "_iv_coarse", "_iv_key")
+    return closed_pairs.drop(*helpers).unionByName(open_pairs.drop(*helpers))

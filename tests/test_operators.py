@@ -63,7 +63,7 @@ def test_events_in_windows_matches_brute_force(spark):
     wdf = spark.createDataFrame(windows, "wid string, k string, s timestamp, e timestamp")
     edf = spark.createDataFrame(events, "rid string, k string, es timestamp, ee timestamp")
     got = sorted((r.wid, r.rid) for r in
-                 events_in_windows(wdf, edf, "k", "s", "e", "es", "ee", 3600).collect())
+                 events_in_windows(wdf, edf, "k", "s", "e", "es", "ee", 3600, open_bucket_seconds=7200).collect())
     want = []
     for wid, wk, s, e in windows:
         for rid, ek, es, ee in events:
