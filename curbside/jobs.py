@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators.dedup import first_per_key
