@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside import schemas
-from curbside.operators.dedup import delivery_rank
 
 
 def delivery() -> F.Column:
@@ -128,10 +127,16 @@ FEED_QUALITY = {
 
 def _file_quality(feed_name: str, feed: DataFrame) -> DataFrame:
     key, t1, t2 = FEED_QUALITY[feed_name]
-    ranked = feed.withColumn("_rank", delivery_rank(key))
+    # A row repeats its key when the key was delivered at a strictly earlier
+    # position; an exact copy of the first row at the same position does not.
+    # The first position per key is aggregated (partially, before the
+    # shuffle) and joined back, so a hot key can be split by the skew join.
+    firsts = feed.groupBy(key).agg(F.min(delivery()).alias("_first"))
+    ranked = feed.join(firsts, key, "left").withColumn(
+        "_repeat", F.coalesce(delivery() > F.col("_first"), F.lit(False)))
     return (ranked.groupBy("file_name")
                   .agg(F.count("*").alias("rows"),
-                       F.count_if(F.col("_rank") > 1).alias("repeated_key_rows"),
+                       F.count_if(F.col("_repeat")).alias("repeated_key_rows"),
                        F.count_if(F.col("vehicle_id").isNull()).alias("null_vehicle"),
                        F.count_if(F.col(t1).isNull() | F.col(t2).isNull()).alias("null_time"))
                   .select(F.lit(feed_name).alias("feed"), "file_name", "rows",
@@ -237,19 +242,19 @@ FEED_QUALITY_BY_FILE_SQL = """
 WITH r AS (
   SELECT 'ride_feed' AS feed, file_name, vehicle_id,
          time_ride_start IS NULL OR time_ride_end IS NULL AS missing_time,
-         row_number() OVER (PARTITION BY ride_id ORDER BY file_name, line_no) AS rk
+         (file_name, line_no) > min((file_name, line_no)) OVER (PARTITION BY ride_id) AS rk
   FROM ride_feed
   UNION ALL
   SELECT 'deployment_feed', file_name, vehicle_id,
          time_task_created IS NULL OR time_task_resolved IS NULL,
-         row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no)
+         (file_name, line_no) > min((file_name, line_no)) OVER (PARTITION BY task_id)
   FROM deployment_feed
   UNION ALL
   SELECT 'pickup_feed', file_name, vehicle_id,
          time_task_created IS NULL OR time_task_resolved IS NULL,
-         row_number() OVER (PARTITION BY task_id ORDER BY file_name, line_no)
+         (file_name, line_no) > min((file_name, line_no)) OVER (PARTITION BY task_id)
   FROM pickup_feed)
-SELECT feed, file_name, count(*) AS rows, count(*) FILTER (WHERE rk > 1) AS repeated_key_rows,
+SELECT feed, file_name, count(*) AS rows, count(*) FILTER (WHERE rk) AS repeated_key_rows,
        count(*) FILTER (WHERE vehicle_id IS NULL) AS null_vehicle,
        count(*) FILTER (WHERE missing_time) AS null_time
 FROM r GROUP BY feed, file_name"""
