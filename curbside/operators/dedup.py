@@ -30,9 +30,3 @@ def first_per_key(df: DataFrame, key: str | Sequence[str],
     return (df.withColumn("_first_rank", F.row_number().over(window))
               .where(F.col("_first_rank") == 1)
               .drop("_first_rank"))
-
-
-def delivery_rank(key: str | Sequence[str], order: Sequence[str] = DELIVERY_ORDER) -> Column:
-    """1 for a key's first delivered row, 2 for its second, and so on."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
