@@ -10,7 +10,7 @@ stored row never changes.  Importing the same objects again adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside import schemas
@@ -55,15 +55,19 @@ def file_status(objects: DataFrame, feed: str, typed: DataFrame | None = None) -
                           F.coalesce("records", F.lit(0)).cast("long").alias("records"),
                           F.coalesce("bad_records", F.lit(0)).cast("long").alias("bad_records"),
                           "first_bad_record"))
-    # The feed's first bad object, by name.  The frame holds one row per
-    # object (metadata-sized), so a single ordered window is cheap.
-    first_bad = F.min(F.when(F.col("bad_records") > 0, F.col("object_name"))).over(
-        Window.partitionBy(F.lit(feed)))
-    status = (F.when(first_bad.isNull() | (F.col("object_name") < first_bad), F.lit("loaded"))
-               .when(F.col("object_name") == first_bad, F.lit("rejected"))
+    # The feed's first bad object, by name: a minimum per feed (aggregated
+    # partially per task) with at most one row, so broadcasting it is safe
+    # and the per-object rows are never gathered in one task.
+    keyed = stats.withColumn("feed", F.lit(feed))
+    first_bad = (keyed.where(F.col("bad_records") > 0)
+                      .groupBy("feed").agg(F.min("object_name").alias("_first_bad")))
+    marked = keyed.join(F.broadcast(first_bad), "feed", "left")
+    fb = F.col("_first_bad")
+    status = (F.when(fb.isNull() | (F.col("object_name") < fb), F.lit("loaded"))
+               .when(F.col("object_name") == fb, F.lit("rejected"))
                .otherwise(F.lit("not_tried")))
-    return stats.select(F.lit(feed).alias("feed"), "object_name", status.alias("status"),
-                        "records", "bad_records", "first_bad_record")
+    return marked.select("feed", "object_name", status.alias("status"),
+                         "records", "bad_records", "first_bad_record")
 
 
 def validate_files(objects: DataFrame) -> DataFrame:
