@@ -59,3 +59,14 @@ CASES = {
 def test_job_matches_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
+
+
+ODD_CASES = ("stored_rides", "deployment_cycles", "next_pickup_asof", "latest_n_cycles",
+             "top_rides_by_revenue", "deployment_backfill", "rides_in_cycle",
+             "feed_quality_by_file", "constraint_audit", "unmatched_pickups")
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_sql_on_odd_tables(spark, odd, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd), duck(odd), sql)

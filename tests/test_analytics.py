@@ -204,10 +204,14 @@ def test_stream_import_equals_batch_import(spark, sf001, feed):
 
 
 def test_nightly_refresh_equals_report_over_imports(spark, sf001):
+    from curbside.plans import cycles as cyc
+    from curbside.plans import report as rep
     nightly = jobs.nightly_fleet_refresh(spark, sf001)
-    codes = [r.qr_code for r in nightly.collect()]
-    assert len(codes) == len(set(codes))
-    assert nightly.where(F.col("status") == "ok").count() > 0
+    rides = jobs.import_rides(spark, sf001)
+    deployments = jobs.import_deployments(spark, sf001)
+    pickups = jobs.import_pickups(spark, sf001)
+    want = rep.vehicle_report(cyc.deployment_cycles(deployments, pickups), rides)
+    assert nightly.exceptAll(want).count() == 0 and want.exceptAll(nightly).count() == 0
 
 
 def test_ride_and_deployment_views(spark, sf001):
