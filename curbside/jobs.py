@@ -342,9 +342,9 @@ def refresh_cycles_incremental(spark: SparkSession, tables_dir: str,
         cyc.deployment_cycles(old_dep.select(*schemas.DEPLOYMENT_COLUMNS),
                               old_pick.select(*schemas.PICKUP_COLUMNS)), root)
     previous = snapshots.read_snapshot(spark, root, schemas.CYCLES)
-    new_dep = refresh.merge_delivery(old_dep, dep_new_rows, "task_id").checkpoint(eager=True)
-    new_pick = refresh.merge_delivery(old_pick, pick_new_rows, "task_id").checkpoint(eager=True)
-    updated = refresh.update_cycles(previous, old_dep, new_dep, old_pick, new_pick)
+    dep = refresh.merge_delivery(old_dep, dep_new_rows, "task_id")
+    pick = refresh.merge_delivery(old_pick, pick_new_rows, "task_id")
+    updated = refresh.update_cycles(previous, dep, pick)
     snapshots.publish_snapshot(updated, root, sort_by=["qr_code", "time_deployment"])
     return snapshots.read_snapshot(spark, root, schemas.CYCLES)
 

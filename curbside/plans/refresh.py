@@ -109,40 +109,65 @@ def delivery_state(feed_rows: DataFrame, key: str) -> DataFrame:
     return first_per_key(feed_rows, key)
 
 
-def merge_delivery(state: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
+@dataclass
+class Merge:
+    """A delivery merged into a delivery state.
+
+    ``state``: winners after the delivery.  ``before`` and ``after``: the old
+    and new winners of just the keys the delivery carried -- the only rows
+    that can have changed.
+    """
+
+    state: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
+def merge_delivery(state: DataFrame, new_rows: DataFrame, key: str) -> Merge:
     """Winning rows after adding a delivery: first per key by
-    (file_name, line_no) over the old winners and the new rows."""
-    return first_per_key(state.unionByName(new_rows.select(*state.columns)), key)
+    (file_name, line_no) over the old winners and the new rows.
+
+    Only the keys present in the delivery are re-ranked; every other key
+    keeps its row without being compared again.
+    """
+    rows = new_rows.select(*state.columns)
+    keys = rows.select(key).distinct()
+    before = state.join(keys, key, "left_semi")
+    after = first_per_key(before.unionByName(rows), key)
+    merged = state.join(keys, key, "left_anti").unionByName(after)
+    return Merge(merged, before, after)
 
 
-def changed_vehicles(old_state: DataFrame, new_state: DataFrame) -> DataFrame:
+def changed_vehicles(before: DataFrame, after: DataFrame) -> DataFrame:
     """Non-NULL vehicles with a stored row that appeared, vanished or changed."""
-    diff = new_state.exceptAll(old_state).unionByName(old_state.exceptAll(new_state))
+    diff = after.exceptAll(before).unionByName(before.exceptAll(after))
     return diff.where(F.col("vehicle_id").isNotNull()).select("vehicle_id").distinct()
 
 
-def update_cycles(previous_cycles: DataFrame, old_deployments: DataFrame,
-                  new_deployments: DataFrame, old_pickups: DataFrame,
-                  new_pickups: DataFrame) -> DataFrame:
-    """Cycles over the new stored tables, reusing unaffected rows.
+def update_cycles(previous_cycles: DataFrame, deployments: Merge, pickups: Merge) -> DataFrame:
+    """Cycles over the merged stored tables, reusing unaffected rows.
 
     Affected: vehicles whose stored deployments or pickups changed, and
     NULL-vehicle deployments that are new or changed.  Their rows are
-    recomputed; every other row of ``previous_cycles`` is kept.
+    recomputed from the merged tables; every other row of
+    ``previous_cycles`` is kept.
     """
-    touched = changed_vehicles(old_deployments, new_deployments).unionByName(
-        changed_vehicles(old_pickups, new_pickups)).distinct()
+    touched = changed_vehicles(deployments.before, deployments.after).unionByName(
+        changed_vehicles(pickups.before, pickups.after)).distinct()
     dep_cols = schemas.DEPLOYMENT_COLUMNS
-    new_null = (new_deployments.select(*dep_cols).where(F.col("vehicle_id").isNull())
-                .exceptAll(old_deployments.select(*dep_cols).where(F.col("vehicle_id").isNull())))
-    gone_null = (old_deployments.select(*dep_cols).where(F.col("vehicle_id").isNull())
-                 .exceptAll(new_deployments.select(*dep_cols).where(F.col("vehicle_id").isNull())))
+
+    def null_vehicle(df: DataFrame) -> DataFrame:
+        return df.select(*dep_cols).where(F.col("vehicle_id").isNull())
+
+    new_null = null_vehicle(deployments.after).exceptAll(null_vehicle(deployments.before))
+    gone_null = null_vehicle(deployments.before).exceptAll(null_vehicle(deployments.after))
     null_ids = new_null.select("task_id").unionByName(gone_null.select("task_id")).distinct()
 
     kept = (previous_cycles.join(touched, "vehicle_id", "left_anti")
                            .join(null_ids.withColumnRenamed("task_id", "deployment_task_id"),
                                  "deployment_task_id", "left_anti"))
-    dep_keyed = new_deployments.select(*dep_cols).join(touched, "vehicle_id", "left_semi")
-    pick_keyed = new_pickups.select(*schemas.PICKUP_COLUMNS).join(touched, "vehicle_id", "left_semi")
+    dep_keyed = deployments.state.select(*dep_cols).join(touched, "vehicle_id", "left_semi")
+    pick_keyed = (pickups.state.select(*schemas.PICKUP_COLUMNS)
+                  .join(touched, "vehicle_id", "left_semi"))
     recomputed = cyc.deployment_cycles(dep_keyed.unionByName(new_null), pick_keyed)
     return kept.select(*schemas.CYCLE_COLUMNS).unionByName(recomputed)

@@ -55,9 +55,12 @@ def cycles_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sta
 
     dep_rows = rows.where(F.col("feed") == "deployments").select(*DEPLOYMENT_STATE.fieldNames())
     pick_rows = rows.where(F.col("feed") == "pickups").select(*PICKUP_STATE.fieldNames())
-    new_dep = refresh.merge_delivery(old_dep, dep_rows, "task_id").checkpoint(eager=True)
-    new_pick = refresh.merge_delivery(old_pick, pick_rows, "task_id").checkpoint(eager=True)
-    cycles = refresh.update_cycles(old_cycles, old_dep, new_dep, old_pick, new_pick)
+    dep = refresh.merge_delivery(old_dep, dep_rows, "task_id")
+    pick = refresh.merge_delivery(old_pick, pick_rows, "task_id")
+    new_dep = dep.state.checkpoint(eager=True)
+    new_pick = pick.state.checkpoint(eager=True)
+    cycles = refresh.update_cycles(old_cycles, refresh.Merge(new_dep, dep.before, dep.after),
+                                   refresh.Merge(new_pick, pick.before, pick.after))
 
     snapshots.publish_snapshot(new_dep, f"{root}/deployments", version=version)
     snapshots.publish_snapshot(new_pick, f"{root}/pickups", version=version)
