@@ -146,8 +146,11 @@ def ride_anomalies(rides: DataFrame) -> DataFrame:
                  .where(F.size("flags") > 0))
 
 
-# Bucket for items without a time: after every real day, spread over a few
-# sub-buckets by id so a vehicle's undated items are not numbered in one task.
+# Timeline rows are numbered within (vehicle, hour) and offset by the counts
+# of the vehicle's earlier hours.  Items without a time go after every real
+# hour, spread over a few sub-buckets by id so a vehicle's undated items are
+# not numbered in one task.
+TIMELINE_BUCKET_US = 3_600_000_000
 UNDATED_BUCKET = 1 << 40
 UNDATED_SPREAD = 64
 
@@ -169,7 +172,7 @@ def vehicle_timeline(deployments: DataFrame, pickups: DataFrame, rides: DataFram
     t = F.col("event_time")
     bucket = F.when(t.isNull(), F.lit(UNDATED_BUCKET) + F.pmod(F.xxhash64("kind", "ref_id"),
                                                                 F.lit(UNDATED_SPREAD))
-                    ).otherwise(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)))
+                    ).otherwise(F.floor(F.unix_micros(t) / F.lit(TIMELINE_BUCKET_US)))
     return bucketed_row_number(items, "vehicle_id", bucket,
                                [t.asc_nulls_last(), F.col("kind"), F.col("ref_id")])
 
