@@ -103,7 +103,8 @@ def append_if_absent(spark: SparkSession, rows: DataFrame, table_path: str,
         fresh = rows.join(existing, key, "left_anti")
     else:
         fresh = rows
-    # Materialise the batch once so the count and the write agree.
+    # Materialise the batch before writing: the anti join reads the table
+    # the write changes, so the batch must be fixed first.
     staged = fresh.checkpoint(eager=True)
     if not staged.isEmpty() or not path_exists(spark, table_path):
         staged.write.mode("append").parquet(table_path)
