@@ -11,8 +11,10 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators.dedup import first_per_key
@@ -28,6 +30,8 @@ from curbside.sources import snapshots
 from curbside.sources.csv_records import scan_prefix as _scan_prefix
 from curbside.sources.tables import FleetTables
 
+log = logging.getLogger(__name__)
+
 # Deliveries whose date folder sorts before this day form the "earlier"
 # batch in the incremental jobs.
 SPLIT_DAY = "2026-05-01"
@@ -38,19 +42,37 @@ PLACEHOLDER_CODE = "ZZ00000"
 
 # ---------------------------------------------------------------- stored tables
 
-def stored_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored rides: first delivery per ride_id wins, plus distance (km)."""
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table in the shared folder and read it back."""
+    out = f"{fresh_dir(spark, 'stored')}/{name}"
+    df.write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
+def _rides_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.stored_rides(FleetTables(spark, tables_dir).ride_feed)
 
 
+def _pickups_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.stored_pickups(FleetTables(spark, tables_dir).pickup_feed)
+
+
+def stored_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored rides table: first delivery per ride_id wins, plus
+    distance (km)."""
+    return _written(spark, _rides_plan(spark, tables_dir), "rides")
+
+
 def stored_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored deployments: first delivery per task_id wins."""
-    return stored.stored_deployments(FleetTables(spark, tables_dir).deployment_feed)
+    """Write the stored deployments table: first delivery per task_id wins."""
+    feed = FleetTables(spark, tables_dir).deployment_feed
+    return _written(spark, stored.stored_deployments(feed), "deployments")
 
 
 def stored_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pickups: first delivery per task_id wins; codes kept exactly."""
-    return stored.stored_pickups(FleetTables(spark, tables_dir).pickup_feed)
+    """Write the stored pickups table: first delivery per task_id wins; codes
+    kept exactly."""
+    return _written(spark, _pickups_plan(spark, tables_dir), "pickups")
 
 
 def ride_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,16 +97,24 @@ def _stored_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- cycles
 
-def deployment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored deployment paired with its vehicle's next pickup,
-    fanned out over the vehicle's codes."""
+def _cycles_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     deployments, pickups = _stored(spark, tables_dir)
     return cyc.deployment_cycles(deployments, pickups)
 
 
+def deployment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored deployment paired with its vehicle's next pickup,
+    fanned out over the vehicle's codes; the cycles table is replaced as a
+    whole by publishing a new snapshot, which is returned."""
+    root = fresh_dir(spark, "deployment_cycles")
+    snapshots.publish_snapshot(_cycles_plan(spark, tables_dir), root,
+                               sort_by=["qr_code", "time_deployment"])
+    return snapshots.read_snapshot(spark, root, schemas.CYCLES)
+
+
 def vehicle_qr_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (vehicle_id, qr_code) pairs of stored pickups, NULLs included."""
-    return cyc.vehicle_qr_map(stored_pickups(spark, tables_dir))
+    return cyc.vehicle_qr_map(_pickups_plan(spark, tables_dir))
 
 
 def deployments_with_qr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +167,7 @@ def cycles_for_qr(spark: SparkSession, tables_dir: str, code: str = PLACEHOLDER_
 
 def deployment_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cycle row rendered as a report deployment item."""
-    return rep.deployment_view(deployment_cycles(spark, tables_dir))
+    return rep.deployment_view(_cycles_plan(spark, tables_dir))
 
 
 def refresh_cycles(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
@@ -146,7 +176,7 @@ def refresh_cycles(spark: SparkSession, tables_dir: str, table_root: str | None
     Returns the published snapshot, read back.
     """
     root = table_root or fresh_dir(spark, "deployment_cycles")
-    snapshots.publish_snapshot(deployment_cycles(spark, tables_dir), root, with_id=True,
+    snapshots.publish_snapshot(_cycles_plan(spark, tables_dir), root, with_id=True,
                                sort_by=["qr_code", "time_deployment"])
     return snapshots.read_snapshot(spark, root, schemas.CYCLES_WITH_ID)
 
@@ -186,12 +216,12 @@ def vehicle_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_n_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five newest cycle rows of every code."""
-    return rep.latest_n_cycles(deployment_cycles(spark, tables_dir))
+    return rep.latest_n_cycles(_cycles_plan(spark, tables_dir))
 
 
 def latest_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest cycle row of every code."""
-    return rep.latest_cycle(rep.latest_n_cycles(deployment_cycles(spark, tables_dir)))
+    return rep.latest_cycle(rep.latest_n_cycles(_cycles_plan(spark, tables_dir)))
 
 
 def top_rides_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +263,7 @@ def vehicle_lookup_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored ride rendered as a report ride item."""
-    return rep.ride_view(stored_rides(spark, tables_dir))
+    return rep.ride_view(_rides_plan(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------- ingest
@@ -264,8 +294,14 @@ def scan_pickups_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and pending object: loaded, rejected or not_tried."""
-    return ingest.validate_files(FleetTables(spark, tables_dir).bucket_objects)
+    """Per feed and pending object: loaded, rejected or not_tried; the
+    rejected object of each feed is reported in the log."""
+    status = ingest.validate_files(FleetTables(spark, tables_dir).bucket_objects).checkpoint(
+        eager=True)
+    for row in status.where(F.col("status") == "rejected").select("feed", "object_name").collect():
+        log.warning("%s: %s would be rejected; later objects are not tried",
+                    row.feed, row.object_name)
+    return status
 
 
 def bad_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,12 +468,12 @@ def vehicle_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: rides, vehicles, revenue, kilometres, unpriced rides."""
-    return fleet.daily_fleet_summary(stored_rides(spark, tables_dir))
+    return fleet.daily_fleet_summary(_rides_plan(spark, tables_dir))
 
 
 def ride_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rides with missing or implausible values, with every flag."""
-    return fleet.ride_anomalies(stored_rides(spark, tables_dir))
+    return fleet.ride_anomalies(_rides_plan(spark, tables_dir))
 
 
 def vehicle_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,7 +485,7 @@ def vehicle_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qr_code_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and code: pickups, first and last seen."""
-    return fleet.qr_code_history(stored_pickups(spark, tables_dir))
+    return fleet.qr_code_history(_pickups_plan(spark, tables_dir))
 
 
 def shared_qr_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,27 +500,27 @@ def vehicles_with_many_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qr_vehicle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles linked through shared codes, grouped into components."""
-    return graph.qr_vehicle_components(stored_pickups(spark, tables_dir))
+    return graph.qr_vehicle_components(_pickups_plan(spark, tables_dir))
 
 
 def approx_distinct_vehicles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct vehicles with rides per UTC day."""
-    return approx.approx_distinct_vehicles_per_day(stored_rides(spark, tables_dir))
+    return approx.approx_distinct_vehicles_per_day(_rides_plan(spark, tables_dir))
 
 
 def approx_ride_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, p90 and p99 ride distance."""
-    return approx.approx_ride_distance_quantiles(stored_rides(spark, tables_dir))
+    return approx.approx_ride_distance_quantiles(_rides_plan(spark, tables_dir))
 
 
 def approx_cycle_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and p90 closed-cycle duration in hours."""
-    return approx.approx_cycle_duration_quantiles(deployment_cycles(spark, tables_dir))
+    return approx.approx_cycle_duration_quantiles(_cycles_plan(spark, tables_dir))
 
 
 def ride_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price model on duration and distance; rides priced far off are flagged."""
-    return pricing.ride_revenue_model(stored_rides(spark, tables_dir))
+    return pricing.ride_revenue_model(_rides_plan(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ lookups

@@ -15,6 +15,8 @@ that batch are appended.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +26,8 @@ from curbside.session import read_marker, shared_dir, write_marker
 from curbside.sources import snapshots
 from curbside.sources.csv_records import objects_under_prefix
 
+log = logging.getLogger(__name__)
+
 OBJECT_SCHEMA = "object_name string, updated_at timestamp, body string"
 
 
@@ -42,6 +46,7 @@ def import_micro_batch(spark: SparkSession, batch: DataFrame, table_path: str, f
     rejected = ingest.rejected_object(objects, feed, typed)
     snapshots.append_if_absent(spark, ingest.staged_rows(objects, feed, typed), table_path, key)
     if rejected is not None:
+        log.warning("stream import %s: stopped at bad file %s", feed, rejected)
         write_marker(spark, marker, rejected)
 
 

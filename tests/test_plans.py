@@ -34,7 +34,7 @@ def test_cycle_and_report_plans_have_no_pair_explosion_or_python(spark, sf0001):
 
 
 def test_dedup_is_cut_down_before_the_shuffle(spark, sf0001):
-    plan = _plan(jobs.stored_deployments(spark, sf0001))
+    plan = _plan(stored.stored_deployments(FleetTables(spark, sf0001).deployment_feed))
     assert "WindowGroupLimit" in plan
 
 
