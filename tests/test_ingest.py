@@ -175,3 +175,47 @@ def test_bucket_objects_of_the_odd_tables(spark, odd):
     per_feed = {r.feed: r.n for r in status.where(F.col("status") == "rejected")
                 .groupBy("feed").agg(F.count("*").alias("n")).collect()}
     assert all(n <= 1 for n in per_feed.values())
+
+
+def _csv_field(value):
+    """Write one field: NULL as nothing, others quoted when they need it."""
+    if value is None:
+        return ""
+    if value == "" or any(c in value for c in ',"\n\r') or value.startswith('"'):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+def test_csv_records_round_trip_random_fields(spark):
+    import random
+    rng = random.Random(17)
+    alphabet = ['a', 'b', 'Z', '0', ' ', ',', '"', '\n', 'é', '-', ':', '.']
+    objects_, expected = [], {}
+    for o in range(60):
+        records = []
+        for _ in range(rng.randrange(0, 8)):
+            width = rng.randrange(1, 7)
+            fields = []
+            for _ in range(width):
+                roll = rng.random()
+                if roll < 0.15:
+                    fields.append(None)
+                elif roll < 0.25:
+                    fields.append("")
+                else:
+                    fields.append("".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 9))))
+            if width == 1 and fields[0] is None:
+                fields[0] = "x"  # a lone empty field is a blank line, which is no record
+            records.append(fields)
+        ending = rng.choice(["\n", "\r\n"])
+        body = "h1,h2" + ending + "".join(",".join(_csv_field(f) for f in rec) + ending
+                                           for rec in records)
+        name = f"rides/obj-{o:03d}.csv"
+        objects_.append((name, body))
+        expected[name] = records
+    got = {}
+    for r in scan_prefix(objects(spark, objects_), "rides").collect():
+        got.setdefault(r.object_name, {})[r.record_no] = list(r.fields)
+    for name, records in expected.items():
+        rows = got.get(name, {})
+        assert [rows[i] for i in sorted(rows)] == records, name
