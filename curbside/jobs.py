@@ -344,6 +344,17 @@ def import_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _import(spark, tables_dir, "pickups")
 
 
+def import_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import all three feeds and return the run log each import appends:
+    objects loaded, the object that stopped the feed, and rows appended."""
+    root = fresh_dir(spark, "stored")
+    _stored_tables_from_feeds(spark, tables_dir, root)
+    objects = FleetTables(spark, tables_dir).bucket_objects
+    paths = [refresh.import_feed(spark, objects, f"{root}/{feed}", feed).log_path
+             for feed in ingest.FEED_ORDER]
+    return spark.read.schema(refresh.RUN_LOG_SCHEMA).parquet(*paths)
+
+
 def nightly_fleet_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import all feeds, publish new cycles and the report for every code."""
     root = fresh_dir(spark, "fleet")

@@ -34,6 +34,16 @@ class ImportResult:
     rejected: str | None
     appended: DataFrame
     table: DataFrame
+    log_path: str | None = None
+
+
+RUN_LOG_SCHEMA = ("feed string, run_at timestamp, objects_loaded bigint, "
+                  "rejected_object string, rows_appended bigint")
+
+
+def run_log_path(table_path: str) -> str:
+    """Where an import appends one row per run, next to the stored table."""
+    return f"{table_path.rstrip('/')}._runs"
 
 
 def import_feed(spark: SparkSession, objects: DataFrame, table_path: str, feed: str) -> ImportResult:
@@ -53,7 +63,18 @@ def import_feed(spark: SparkSession, objects: DataFrame, table_path: str, feed:
     appended = snapshots.append_if_absent(spark, ingest.staged_rows(objects, feed, typed),
                                           table_path, key)
     table = spark.read.parquet(table_path)
-    return ImportResult(feed, rejected, appended, table)
+    # One row per run: how many objects loaded, which one stopped the feed,
+    # how many rows were new.  The counts come from aggregates, not rows.
+    loaded = (ingest.file_status(objects, feed, typed).where(F.col("status") == "loaded")
+              .agg(F.count("*").alias("objects_loaded")))
+    run = loaded.select(
+        F.lit(feed).alias("feed"), F.current_timestamp().alias("run_at"),
+        F.col("objects_loaded").cast("long"),
+        F.lit(rejected).cast("string").alias("rejected_object"),
+        F.lit(appended.count()).cast("long").alias("rows_appended"))
+    log_path = run_log_path(table_path)
+    run.write.mode("append").parquet(log_path)
+    return ImportResult(feed, rejected, appended, table, log_path)
 
 
 def ensure_stored_table(spark: SparkSession, rows: DataFrame, table_path: str) -> None:

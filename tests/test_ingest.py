@@ -219,3 +219,18 @@ def test_csv_records_round_trip_random_fields(spark):
     for name, records in expected.items():
         rows = got.get(name, {})
         assert [rows[i] for i in sorted(rows)] == records, name
+
+
+def test_import_run_log(spark):
+    table = f"{fresh_dir(spark, 'test-runlog')}/deployments"
+    objs = objects(spark, [
+        ("deployments/a.csv", DEP_HEADER + "t1,v1,,\nt2,v2,,\n"),
+        ("deployments/b.csv", DEP_HEADER + "t3,v3,never,\n"),
+        ("deployments/c.csv", DEP_HEADER + "t4,v4,,\n")])
+    first = refresh.import_feed(spark, objs, table, "deployments")
+    refresh.import_feed(spark, objs, table, "deployments")
+    runs = spark.read.schema(refresh.RUN_LOG_SCHEMA).parquet(first.log_path) \
+        .orderBy("run_at", "rows_appended").collect()
+    assert [(r.feed, r.objects_loaded, r.rejected_object) for r in runs] == \
+        [("deployments", 1, "deployments/b.csv")] * 2
+    assert sorted(r.rows_appended for r in runs) == [0, 2]
