@@ -249,3 +249,23 @@ def test_vehicle_report_changes_against_two_reports(spark, sf001):
     after = {r.qr_code: r for r in jobs.vehicle_report(spark, sf001).collect()}
     assert changes and all(changes[c] in ("added", "changed") for c in changes if c in after)
     assert all(changes[c] == "removed" for c in changes if c not in after)
+
+
+def test_report_json_round_trips_to_the_report(spark, sf001):
+    import json
+    report = {r.qr_code: r for r in jobs.vehicle_report(spark, sf001).collect()}
+    docs = {r.qr_code: r for r in jobs.vehicle_report_json(spark, sf001).collect()}
+    assert set(docs) == set(report)
+    for code, row in report.items():
+        doc = docs[code]
+        assert doc.status == row.status
+        if row.status != "ok":
+            assert doc.document is None
+            continue
+        parsed = json.loads(doc.document)
+        want = {}
+        if row.rides is not None:
+            want["rides"] = [item.asDict(recursive=True) for item in row.rides]
+        if row.deployments is not None:
+            want["deployments"] = [item.asDict(recursive=True) for item in row.deployments]
+        assert parsed == want, code

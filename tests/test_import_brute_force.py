@@ -196,3 +196,21 @@ def test_import_matches(spark, sf001, pending, feed, table):
     assert set(got) == set(want)
     for key, values in want.items():
         assert got[key] == tuple(values), key
+
+
+def test_bad_csv_records_match(spark, sf001, pending):
+    want = {}
+    for feed, (prefix, kinds) in FEEDS.items():
+        for name, body in sorted(pending):
+            if not visible(name, prefix):
+                continue
+            for no, fields in enumerate(split_records(body)[1:], start=1):
+                _, bad = typed(fields, kinds)
+                if not bad:
+                    continue
+                reason = ("field_count" if len(fields) != len(kinds)
+                          else "null_key" if fields[0] is None else "bad_value")
+                want[(feed, name, no)] = (reason, fields)
+    got = {(r.feed, r.object_name, r.record_no): (r.reason, list(r.fields))
+           for r in jobs.bad_csv_records(spark, sf001).collect()}
+    assert got == want and want
