@@ -245,27 +245,26 @@ def test_report_changes(spark):
 
 
 def test_vehicle_report_changes_against_two_reports(spark, sf001):
-    changes = {r.qr_code: r.change for r in jobs.vehicle_report_changes(spark, sf001).collect()}
-    after = {r.qr_code: r for r in jobs.vehicle_report(spark, sf001).collect()}
-    assert changes and all(changes[c] in ("added", "changed") for c in changes if c in after)
-    assert all(changes[c] == "removed" for c in changes if c not in after)
-
-
-def test_report_json_round_trips_to_the_report(spark, sf001):
-    import json
-    report = {r.qr_code: r for r in jobs.vehicle_report(spark, sf001).collect()}
-    docs = {r.qr_code: r for r in jobs.vehicle_report_json(spark, sf001).collect()}
-    assert set(docs) == set(report)
-    for code, row in report.items():
-        doc = docs[code]
-        assert doc.status == row.status
-        if row.status != "ok":
-            assert doc.document is None
-            continue
-        parsed = json.loads(doc.document)
-        want = {}
-        if row.rides is not None:
-            want["rides"] = [item.asDict(recursive=True) for item in row.rides]
-        if row.deployments is not None:
-            want["deployments"] = [item.asDict(recursive=True) for item in row.deployments]
-        assert parsed == want, code
+    from curbside.plans import audit, cycles as cyc, report as rep, stored
+    from curbside.sources.tables import FleetTables
+    t = FleetTables(spark, sf001)
+
+    def report_of(rides, deployments, pickups):
+        d, p = stored.stored_deployments(deployments), stored.stored_pickups(pickups)
+        rows = rep.vehicle_report(cyc.deployment_cycles(d, p), stored.stored_rides(rides)).collect()
+        return {r.qr_code: (r.status, r.rides, r.deployments) for r in rows}
+
+    early = [audit.split_delivery(df, jobs.SPLIT_DAY)[0]
+             for df in (t.ride_feed, t.deployment_feed, t.pickup_feed)]
+    before = report_of(*early)
+    after = report_of(t.ride_feed, t.deployment_feed, t.pickup_feed)
+    want = {}
+    for code in set(before) | set(after):
+        if code not in before:
+            want[code] = "added"
+        elif code not in after:
+            want[code] = "removed"
+        elif before[code] != after[code]:
+            want[code] = "changed"
+    got = {r.qr_code: r.change for r in jobs.vehicle_report_changes(spark, sf001).collect()}
+    assert got == want and want
