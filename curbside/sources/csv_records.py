@@ -119,12 +119,14 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     Each file is read whole (``wholetext``) and named by its path relative
     to ``root``, so prefixes match as they do on an object store: prefix
     ``rides`` matches ``rides/...``, ``rides_old/...`` and ``rides-01.csv``.
-    A prefix with no match gives an empty frame.
+    A prefix with no match gives an empty frame.  Only names under the
+    prefix are listed (a glob on ``root/prefix*``), which matters on an
+    object store holding many other objects.
     """
     base = root.rstrip("/")
     schema = "object_name string, updated_at timestamp, body string"
     try:
-        df = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
+        df = spark.read.text(f"{base}/{prefix}*", wholetext=True, recursiveFileLookup=True)
     except Exception as err:  # no such folder: nothing delivered yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
