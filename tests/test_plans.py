@@ -84,3 +84,15 @@ def test_report_holds_at_most_five_items(spark, sf001):
         F.coalesce(F.size("rides"), F.lit(0)).alias("k"),
         F.coalesce(F.size("deployments"), F.lit(0)).alias("d")).collect()
     assert all(r.k + r.d <= 5 and r.k <= 5 and (r.k > 0 or r.d <= 4) for r in sizes)
+
+
+def test_filters_on_a_published_snapshot_reach_the_scan(spark, sf0001, tmp_path):
+    from curbside import schemas
+    from curbside.sources import snapshots
+    deployments, pickups, _ = _stored(spark, sf0001)
+    root = str(tmp_path / "cycles")
+    snapshots.publish_snapshot(cyc.deployment_cycles(deployments, pickups), root,
+                               sort_by=["qr_code", "time_deployment"])
+    df = snapshots.read_snapshot(spark, root, schemas.CYCLES).where(F.col("qr_code") == "ZZ00000")
+    plan = _plan(df)
+    assert "PushedFilters: [IsNotNull(qr_code), EqualTo(qr_code,ZZ00000)]" in plan
