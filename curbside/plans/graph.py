@@ -6,8 +6,10 @@ named by its smallest vehicle id.  Labels propagate by minimum: a code takes
 the smallest label of its vehicles, a vehicle the smallest label of its
 codes, until no label changes.  Each round is two grouped aggregations with
 map-side partial aggregation, so a code shared by very many vehicles (or a
-vehicle with very many codes) is reduced before the shuffle.  The loop runs
-until convergence, with lineage cut by a checkpoint each round.
+vehicle with very many codes) is reduced before the shuffle.  Each round
+also jumps pointers -- a vehicle takes its label's own label -- so labels
+travel about twice as far per round along chains of shared codes.  The loop
+runs until no label changes, with lineage cut by a checkpoint each round.
 """
 
 from __future__ import annotations
@@ -34,12 +36,21 @@ def qr_vehicle_components(pickups: DataFrame) -> DataFrame:
                             .groupBy("qr_code").agg(F.min("label").alias("code_label")))
         offered = (edges.join(code_labels, "qr_code")
                         .groupBy("vehicle_id").agg(F.min("code_label").alias("offer")))
-        updated = (labels.join(offered, "vehicle_id", "left")
-                         .select("vehicle_id",
+        stepped = (labels.join(offered, "vehicle_id", "left")
+                         .select("vehicle_id", F.col("label").alias("_old"),
                                  F.least(F.col("label"), F.coalesce("offer", F.col("label")))
-                                  .alias("label"),
-                                 (F.col("offer") < F.col("label")).alias("_changed"))
-                         .checkpoint(eager=True))
+                                  .alias("label")))
+        # Pointer jump: the label's own label is also a vehicle of the component.
+        jumped = stepped.join(
+            stepped.select(F.col("vehicle_id").alias("label"), F.col("label").alias("_hop")),
+            "label", "left")
+        updated = (jumped.select(
+            "vehicle_id",
+            F.least(F.col("label"), F.coalesce("_hop", F.col("label"))).alias("label"),
+            "_old")
+            .withColumn("_changed", F.col("label") < F.col("_old"))
+            .drop("_old")
+            .checkpoint(eager=True))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
