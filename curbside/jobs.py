@@ -653,3 +653,10 @@ def vehicle_report_changes(spark: SparkSession, tables_dir: str,
     before = _report_of(spark, ride_old, dep_old, pick_old)
     after = _report_of(spark, t.ride_feed, t.deployment_feed, t.pickup_feed)
     return rep.report_changes(before, after)
+
+
+def warehouse_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pickup with the vehicle's next deployment and the idle hours
+    between: how long vehicles stay off the street."""
+    deployments, pickups = _stored(spark, tables_dir)
+    return cyc.warehouse_gaps(deployments, pickups)

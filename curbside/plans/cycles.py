@@ -229,3 +229,38 @@ WHERE p.task_id NOT IN (SELECT pickup_task_id FROM pairs WHERE pickup_task_id IS
 CYCLES_SINCE_DATE_SQL = f"""WITH {CYCLES_SQL_CTES}
 SELECT * FROM cycles WHERE time_deployment >= TIMESTAMPTZ '2026-05-01 00:00:00+00'"""
 CYCLES_FOR_QR_SQL = f"WITH {CYCLES_SQL_CTES} SELECT * FROM cycles WHERE qr_code = 'ZZ00000'"
+
+
+def warehouse_gaps(deployments: DataFrame, pickups: DataFrame,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each pickup with the vehicle's next deployment strictly after it (the
+    vehicle back on the street) and the idle hours in between; ties give a
+    row each, and a pickup never followed by a deployment keeps one row with
+    NULLs.  The same as-of sweep as the cycles, run from pickups forward."""
+    p = pickups.select(F.col("task_id").alias("pickup_task_id"), "vehicle_id",
+                       F.col("time_task_created").alias("time_pickup"))
+    timed = next_later_time(p, deployments, "vehicle_id", "time_pickup",
+                            "time_task_resolved", "time_redeployed", bucket_seconds)
+    nexts = (deployments.where(F.col("vehicle_id").isNotNull()
+                               & F.col("time_task_resolved").isNotNull())
+                        .select("vehicle_id", F.col("time_task_resolved").alias("time_redeployed"),
+                                F.col("task_id").alias("next_deployment_task_id")))
+    hours = (F.unix_micros("time_redeployed") - F.unix_micros("time_pickup")) / F.lit(3_600_000_000)
+    return (timed.join(nexts, ["vehicle_id", "time_redeployed"], "left")
+                 .select("pickup_task_id", "vehicle_id", "time_pickup", "next_deployment_task_id",
+                         "time_redeployed", hours.alias("idle_hours")))
+
+
+WAREHOUSE_GAPS_SQL = f"""WITH {STORED_TABLES_SQL_CTES},
+nxt AS (
+  SELECT p.task_id, min(d.time_task_resolved) AS t
+  FROM stored_pickups p JOIN stored_deployments d
+    ON d.vehicle_id = p.vehicle_id AND d.time_task_resolved > p.time_task_created
+  GROUP BY p.task_id)
+SELECT p.task_id AS pickup_task_id, p.vehicle_id, p.time_task_created AS time_pickup,
+       d.task_id AS next_deployment_task_id, d.time_task_resolved AS time_redeployed,
+       (epoch_us(d.time_task_resolved) - epoch_us(p.time_task_created)) / 3600000000.0
+         AS idle_hours
+FROM stored_pickups p
+LEFT JOIN nxt n ON n.task_id = p.task_id
+LEFT JOIN stored_deployments d ON d.vehicle_id = p.vehicle_id AND d.time_task_resolved = n.t"""

@@ -52,6 +52,7 @@ CASES = {
     "vehicles_with_many_codes": (jobs.vehicles_with_many_codes, fleet.VEHICLES_WITH_MANY_CODES_SQL),
     "qr_lookup_traffic": (jobs.qr_lookup_traffic, lookups.QR_LOOKUP_TRAFFIC_SQL),
     "open_cycle_age": (jobs.open_cycle_age, fleet.OPEN_CYCLE_AGE_SQL),
+    "warehouse_gaps": (jobs.warehouse_gaps, cycles.WAREHOUSE_GAPS_SQL),
 }
 
 
