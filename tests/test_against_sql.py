@@ -64,7 +64,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 ODD_CASES = ("stored_rides", "deployment_cycles", "next_pickup_asof", "latest_n_cycles",
              "top_rides_by_revenue", "deployment_backfill", "rides_in_cycle",
-             "feed_quality_by_file", "constraint_audit", "unmatched_pickups")
+             "feed_quality_by_file", "constraint_audit", "unmatched_pickups", "warehouse_gaps")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
