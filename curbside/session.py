@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,20 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach, and
     it is used as is; a cluster session without it is an error, since a
     machine-local folder would lose work with its executor.  Only a local
-    session (a laptop or a test) falls back to a fresh local folder, and it
-    records that folder in the session so later calls agree.
+    session (a laptop or a test) falls back to a fresh local folder, which
+    the context remembers as its checkpoint folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    named = (spark.conf.get("spark.checkpoint.dir", None)
+             or context.getConf().get("spark.checkpoint.dir", None))
+    if context.getCheckpointDir() is None:
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        conf_dir = tempfile.mkdtemp(prefix="curbside-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-    return conf_dir
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="curbside-"))
+    return named or context.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -71,45 +67,33 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/curbside/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop's FileSystem and Path for ``path``: the same rules as Spark's
+    readers and writers, so a path without a scheme means the default file
+    system of the cluster."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's FileSystem so any URI works."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a path exists."""
+    fs, target = filesystem(spark, path)
+    return bool(fs.exists(target))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a folder, through Hadoop's FileSystem so any URI works."""
-    if is_local_path(path):
-        return os.path.isdir(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    """Whether a path is a folder."""
+    fs, target = filesystem(spark, path)
+    return bool(fs.exists(target) and fs.getFileStatus(target).isDirectory())
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it is absent)."""
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    """Names of the entries directly under ``path`` (empty if it is no folder)."""
+    if not is_dir(spark, path):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    fs, target = filesystem(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
@@ -118,34 +102,19 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     The text goes to a temporary name first and is renamed into place, so a
     reader never sees a half-written marker.
     """
-    if path_exists(spark, path):
-        return
-    if is_local_path(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as handle:
-            handle.write(text)
-        os.replace(tmp, p)
+    fs, target = filesystem(spark, path)
+    if fs.exists(target):
         return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
+    _, partial = filesystem(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(partial, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    fs.rename(tmp, target)
+    if not fs.rename(partial, target) and not fs.exists(target):
+        raise OSError(f"could not write the marker {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    if is_local_path(path):
-        p = local_path(path)
-        if not os.path.exists(p):
-            return None
-        with open(p, encoding="utf-8") as handle:
-            return handle.read()
+    """The text of a marker file, or None if there is none."""
     if not path_exists(spark, path):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    return "\n".join(row.value for row in spark.read.text(path).collect())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -22,8 +21,6 @@ def data_root() -> str:
 def spark():
     extra = {"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "8g"}
     session = build_session("local[4]", "curbside-tests", shuffle_partitions=8, extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="curbside-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
