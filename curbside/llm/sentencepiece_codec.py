@@ -181,6 +181,10 @@ class Tokenizer:
             nulls = pa.array([ids is None for ids in found], pa.bool_())
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=nulls)
 
+        @F.arrow_udf("long")
+        def count(texts: pa.Array) -> pa.Array:
+            return pa.array([len(codec().encode(text or "")) // 4 for text in texts.to_pylist()], pa.int64())
+
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
             values = ids.values.to_numpy()
@@ -188,7 +192,7 @@ class Tokenizer:
             return pa.array([codec().decode(values[start:end].tolist()) if known else None for start, end, known
                              in zip(bounds, bounds[1:], ids.is_valid().to_pylist())], pa.string())
 
-        self.encode, self.decode = encode, decode
+        self.encode, self.count, self.decode = encode, count, decode
 
 
 def document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
