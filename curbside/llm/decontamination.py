@@ -19,15 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.staging import stage
+from curbside.llm.staging import small, stage, without_rows
 
 SPAN = 13
 GRAM = 5
 #: Digits, letters and everything beyond ASCII make words; this stands between them.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Rows about the benchmark are broadcast up to this many (at most about 150 bytes each).
-BROADCAST_ROWS = 200_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,11 +60,6 @@ def winnowed(folded: Column) -> Column:
         places(hashes, width), lambda i: F.least(*run(hashes, i, width)))))
 
 
-def small(rows: DataFrame) -> DataFrame:
-    """Broadcast ``rows`` if there are few; else Spark joins by shuffle."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def item_windows(benchmark: DataFrame) -> DataFrame:
     """(window, size, items): each distinct word window and the items that have it."""
     listed = benchmark.select("item_id", exact_words(F.col("text")).alias("words"))
@@ -93,13 +86,13 @@ def windows_around_hits(store: DataFrame, benchmark: DataFrame, text_column: str
                        .distinct().checkpoint())
     hits = (store.select("row", F.explode("found.prints").alias("print"))
                  .join(small(prints), "print")
-                 .groupBy("row").agg(F.collect_set("print").alias("hits")))
+                 .groupBy("row").agg(F.collect_set("print").alias("hits")).checkpoint())
     text = F.col("doc")[text_column]
     width = SPAN - GRAM + 1
     near = let(gram_hashes(words(F.upper(text))), lambda hashes: F.array_distinct(F.flatten(F.transform(
         F.filter(places(hashes, 1), lambda i: F.array_contains("hits", F.get(hashes, i))),
         lambda i: F.sequence(F.greatest(i - (width - 1), F.lit(0)), F.least(i, F.size(hashes) - width))))))
-    return store.join(hits, "row").select("row", F.inline(windows(exact_words(text), near, SPAN)))
+    return store.join(small(hits), "row").select("row", F.inline(windows(exact_words(text), near, SPAN)))
 
 
 def exact_words(text: Column) -> Column:
@@ -131,34 +124,47 @@ def covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, add, lambda total: total["words"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
-    """One row per document: ``row``, ``doc`` (its columns), ``n_words``,
-    ``n_hit`` (words inside a window of a benchmark item), ``items`` (the ids of
-    those items) and ``contaminated`` (at least a twentieth of its words hit).
-
-    A null or empty text has no words and is never contaminated; a null or
-    empty item matches nothing.  Repeated items count once per id.
-    """
-    store = fingerprinted(docs, text_column)
+def benchmark_hits(store: DataFrame, benchmark: DataFrame, text_column: str) -> DataFrame:
+    """(row, n_hit, items) for each staged document with a benchmark window."""
     windows = item_windows(benchmark).checkpoint()
     candidates = windows_around_hits(store, benchmark, text_column)
     for short in windows.where(F.col("size") < SPAN).select("size").distinct().collect():
         candidates = candidates.union(windows_of_size(store, short["size"], text_column))
     span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
-    hits = (candidates.join(small(windows), ["window", "size"])
+    return (candidates.join(small(windows), ["window", "size"])
                       .groupBy("row").agg(F.collect_set(span).alias("spans"),
                                           F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-                      .select("row", covered(F.col("spans")).alias("n_hit"), "items"))
-    n_words, n_hit = F.col("found.n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long")
-    return store.join(hits, "row", "left").select(
-        "row", "doc", n_words.alias("n_words"), n_hit.alias("n_hit"),
-        F.coalesce("items", F.array().cast(windows.schema["items"].dataType)).alias("items"),
-        ((n_hit > 0) & (20 * n_hit >= n_words)).alias("contaminated"))
+                      .select("row", covered(F.col("spans")).cast("long").alias("n_hit"), "items").checkpoint())
+
+
+def mostly_known(n_hit: Column, n_words: Column) -> Column:
+    """At least a twentieth of the words stand in the benchmark."""
+    return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
-def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """One row per document: ``doc`` (its columns), ``n_words``, ``n_hit``
+    (words inside a window of a benchmark item), ``items`` (the ids of those
+    items) and ``contaminated`` (at least a twentieth of its words hit).
+
+    A null or empty text has no words and is never contaminated; a null or
+    empty item matches nothing.  Repeated items count once per id.
+    """
+    store = fingerprinted(docs, text_column)
+    hits = benchmark_hits(store, benchmark, text_column)
+    n_words, n_hit = F.col("found.n_words").cast("long"), F.coalesce("n_hit", F.lit(0))
+    return store.join(small(hits), "row", "left").select(
+        "doc", n_words.alias("n_words"), n_hit.alias("n_hit"),
+        F.coalesce("items", F.array().cast(hits.schema["items"].dataType)).alias("items"),
+        mostly_known(n_hit, n_words).alias("contaminated"))
+
+
+def without_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
-    return find_contamination(docs, benchmark).where(~F.col("contaminated")).select("doc.*")
+    store = fingerprinted(docs, text_column)
+    hits = benchmark_hits(store, benchmark, text_column)
+    counts = store.select("row", "found.n_words").join(small(hits), "row")
+    return without_rows(store, counts.where(mostly_known(F.col("n_hit"), F.col("n_words"))))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.staging import stage
+from curbside.llm.staging import stage, without_rows
 from curbside.session import fresh_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -93,6 +93,12 @@ def clashing_digests(store: DataFrame, groups: DataFrame, text_column: str) -> D
                  .where("texts > 1").select("digest"))
 
 
+def content_store(docs: DataFrame, text_column: str, digest=sha256) -> DataFrame:
+    return stage(docs, "dedup-content",
+                 digest=digest(without_white_space(F.col(text_column))),
+                 n_chars=F.length(F.coalesce(F.col(text_column), F.lit(""))))
+
+
 def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     digest=sha256) -> DataFrame:
     """One row per document: ``doc`` (its columns), ``digest``, ``group_size``,
@@ -103,9 +109,10 @@ def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     without an id last), and of fully repeated rows one.  An empty table gives
     an empty result.
     """
-    store = stage(docs, "dedup-content",
-                  digest=digest(without_white_space(F.col(text_column))),
-                  n_chars=F.length(F.coalesce(F.col(text_column), F.lit(""))))
+    return groups_of_equals(content_store(docs, text_column, digest), id_column, text_column)
+
+
+def groups_of_equals(store: DataFrame, id_column: str, text_column: str) -> DataFrame:
     if store.isEmpty():
         return decided(store.withColumn("group_size", F.lit(0).cast("long"))
                             .withColumn("best", F.struct(F.col("doc")[id_column].alias("id"), "row")))
@@ -122,14 +129,15 @@ def find_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def decided(rows: DataFrame) -> DataFrame:
-    return rows.select("doc", "digest", "group_size", F.col("best.id").alias("keep_id"),
+    return rows.select("row", "doc", "digest", "group_size", F.col("best.id").alias("keep_id"),
                        (F.col("row") == F.col("best.row")).alias("kept"))
 
 
 def without_duplicates(docs: DataFrame, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
     """The documents that stay, with their own columns."""
-    return find_duplicates(docs, id_column, text_column).where("kept").select("doc.*")
+    store = content_store(docs, text_column)
+    return without_rows(store, groups_of_equals(store, id_column, text_column).where("not kept"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

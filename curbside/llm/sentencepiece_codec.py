@@ -22,7 +22,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,9 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Stands for a literal ``▁`` while spaces are written as ``▁``; no text can hold it.
 LITERAL = "\ud800"
 #: Words whose ids are remembered per Python worker, and the longest such word.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 48
+REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 48
+#: Characters of text that are cut into words at once.
+GROUP_LENGTH = 4_000_000
 NORMAL, BYTE = 1, 6
 
 
@@ -43,11 +47,14 @@ class Codec:
     def __init__(self, pieces: list[tuple[str, float, int]]):
         self.ids = {piece: i for i, (piece, _, kind) in enumerate(pieces) if kind == NORMAL}
         self.rank = {piece: -score for piece, score, kind in pieces if kind == NORMAL}
+        self.codes = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        self.beginnings = {piece[:k] for piece in self.ids for k in range(len(piece) + 1)}
         self.bytes = {int(piece[3:5], 16): i for i, (piece, _, kind) in enumerate(pieces) if kind == BYTE}
         self.text = [bytes([int(piece[3:5], 16)]) if kind == BYTE
                      else piece.replace(SPACE, " ").encode() if kind == NORMAL else b""
                      for piece, _, kind in pieces]
+        self.moves: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {}
         self.halves: dict[str, tuple[str, str]] = {}
         self.joined: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
@@ -83,25 +90,47 @@ class Codec:
                     until, tie, right = rank[right], True, self.last_merge(right)[0]
         return self.joined[key]
 
+    def move(self, state: str, char: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of a text that may begin a piece, one character on,
+        and all pieces that end there, longest first."""
+        after = state + char
+        while after not in self.beginnings:
+            after = after[1:]
+        ends = [after[k:] for k in range(len(after)) if after[k:] in self.ids]
+        if char not in self.ids:
+            ends.append(char)
+        self.moves[state, char] = after, tuple(ends)
+        return self.moves[state, char]
+
+    def search(self, text: str, back: list[str], states: list[str]) -> None:
+        """Append back pointers for the characters of ``text``.  ``states`` has
+        what ``move`` returned for each position."""
+        moves, joined, state = self.moves, self.joined, states[-1]
+        for char in text:
+            state, ends = moves.get((state, char)) or self.move(state, char)
+            for piece in ends:
+                left = back[-len(piece)]
+                if not left:
+                    break
+                apart = joined.get((left, piece))
+                if apart or apart is None and self.stay_apart(left, piece):
+                    break
+            back.append(piece)
+            states.append(state)
+
     def segment(self, word: str) -> list[str]:
         """The pieces of a string, committed while the search goes on."""
-        committed, done, back = [], 0, [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in self.ids or end - start == 1) and (
-                        start == 0 or self.stay_apart(back[start - done] or committed[-1], piece)):
-                    back.append(piece)
-                    break
-            if len(back) > 4 * self.longest:
-                meet = self.meeting_point(back)
-                committed += self.path(back, meet)
-                done, back = done + meet, [""] + back[meet + 1:]
+        committed, back, states = [], [""], [""]
+        for start in range(0, len(word), 3 * self.longest):
+            self.search(word[start:start + 3 * self.longest], back, states)
+            meet = self.meeting_point(back)
+            committed += self.path(back, meet)
+            del back[:meet], states[:meet]
         return committed + self.path(back, len(back) - 1)
 
     def meeting_point(self, back: list[str]) -> int:
         """The last boundary on the paths from all positions that can be extended."""
-        heads = set(range(len(back) - self.longest, len(back)))
+        heads = set(range(max(0, len(back) - self.longest), len(back)))
         while len(heads) > 1:
             head = max(heads)
             heads.remove(head)
@@ -115,33 +144,64 @@ class Codec:
             end -= len(back[end])
         return pieces[::-1]
 
-    def word_ids(self, word: str) -> bytes:
-        """The ids of a word as packed 32-bit integers."""
-        ids = array("i")
-        for piece in self.segment(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.bytes[b] for b in piece.replace(LITERAL, SPACE).encode())
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-                self.joined.clear()
-            self.known[word] = ids.tobytes()
-        return ids.tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids.  As the model asks for it, a space goes before a text."""
-        if not text:
-            return b""
-        words = WORD.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE))
-        known = self.known
-        return b"".join([known.get(word) or self.word_ids(word) for word in words])
+    def packed(self, pieces: list[str]) -> bytes:
+        """The ids of pieces as 32-bit integers; other characters as their bytes."""
+        codes = self.codes
+        return b"".join([codes.get(piece) or self.spelled(piece) for piece in pieces])
+
+    def spelled(self, char: str) -> bytes:
+        return array("i", [self.bytes[b] for b in char.replace(LITERAL, SPACE).encode()]).tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of words.  In sorted order, a word goes on from the
+        back pointers of the beginning that it shares with the one before."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        for memory in (self.joined, self.moves):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        before, back, states = "", [""], [""]
+        for word in sorted(words):
+            if len(word) > REMEMBERED_LENGTH:
+                continue
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
+            del back[same + 1:], states[same + 1:]
+            self.search(word[same:], back, states)
+            self.known[word] = self.packed(self.path(back, len(word)))
+            before = word
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text.  As the model asks for it, a space goes
+        before a text.  Some texts at a time are cut into words."""
+        for group in grouped(texts):
+            split = [WORD.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)) if text else []
+                     for text in group]
+            self.learn(set().union(*split).difference(self.known))
+            known = self.known
+            for words in split:
+                yield b"".join([known.get(word) or self.packed(self.segment(word)) for word in words])
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode()
 
 
+def grouped(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Runs of texts of about GROUP_LENGTH characters; a longer text is alone."""
+    group, length = [], 0
+    for text in texts:
+        if group and length + len(text or "") > GROUP_LENGTH:
+            yield group
+            group, length = [], 0
+        group.append(text)
+        length += len(text or "")
+    if group:
+        yield group
+
+
 def read_pieces(model_file: str) -> list[tuple[str, float, int]]:
     """The vocabulary of a BPE model that puts a space before each text and
     else keeps it as it is."""
@@ -172,18 +232,14 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            found = [None if text is None else codec().encode(text) for text in texts.to_pylist()]
-            ends, offsets = 0, [0]
-            for ids in found:
-                ends += len(ids or b"") // 4
-                offsets.append(ends)
-            values = pa.Array.from_buffers(pa.int32(), ends, [None, pa.py_buffer(b"".join(filter(None, found)))])
-            nulls = pa.array([ids is None for ids in found], pa.bool_())
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=nulls)
+            found = list(codec().encode(texts.to_pylist()))
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
+            values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
+            return pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
 
         @F.arrow_udf("long")
         def count(texts: pa.Array) -> pa.Array:
-            return pa.array([len(codec().encode(text or "")) // 4 for text in texts.to_pylist()], pa.int64())
+            return pa.array([len(ids) // 4 for ids in codec().encode(texts.to_pylist())], pa.int64())
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components
-from curbside.llm.staging import stage
+from curbside.llm.staging import stage, without_rows
 from curbside.session import shared_dir
 
 BITS = 64
@@ -199,6 +199,10 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     one of them is kept.  An empty table gives an empty result.
     """
     store = stage(docs, "simhash", keep, print=fingerprints(shingle)(F.col(text_column)))
+    return components_of(store, id_column, distance)
+
+
+def components_of(store: DataFrame, id_column: str, distance: int) -> DataFrame:
     first = F.min(F.struct(F.col("doc")[id_column].isNull().alias("no_id"),
                            F.col("doc")[id_column].alias("id"), "row")).alias("first")
     copies = store.groupBy("print").agg(first).checkpoint()
@@ -211,13 +215,15 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                    .checkpoint())
     heads = named.groupBy("component").agg(F.min("first").alias("head"))
     return (store.join(named.join(heads, "component").select("print", "head"), "print")
-                 .select("doc", "print", F.col("head.id").alias("component_id"),
+                 .select("row", "doc", "print", F.col("head.id").alias("component_id"),
                          (F.col("row") == F.col("head.row")).alias("kept")))
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            shingle: int = 3, distance: int = 3) -> DataFrame:
     """One document of each component, with its own columns."""
-    return find_near_duplicates(docs, **options).where("kept").select("doc.*")
+    store = stage(docs, "simhash", print=fingerprints(shingle)(F.col(text_column)))
+    return without_rows(store, components_of(store, id_column, distance).where("not kept"))
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

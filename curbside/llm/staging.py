@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 from curbside.session import fresh_dir
 
 
+#: Narrow rows (up to about 150 bytes each) are broadcast up to this many.
+BROADCAST_ROWS = 200_000
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """Broadcast ``rows`` if there are few; else Spark joins by shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def without_rows(store: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The staged documents but for the numbers in ``dropped``, with their own
+    columns.  Few numbers are broadcast, so that no text is shuffled."""
+    numbers = dropped.select("row").checkpoint()
+    return store.join(small(numbers), "row", "left_anti").select("doc.*")
+
+
 def stage(docs: DataFrame, name: str, keep: list[str] | None = None,
           **derived: Column) -> DataFrame:
     """Write ``docs`` once and read it back as (row, doc, *derived).

@@ -24,7 +24,7 @@ def library():
 
 
 def ids(codec, text):
-    return memoryview(codec.encode(text)).cast("i").tolist() if text else []
+    return memoryview(next(codec.encode([text]))).cast("i").tolist()
 
 
 def samples():
