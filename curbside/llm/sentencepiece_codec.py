@@ -34,10 +34,11 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Stands for a literal ``▁`` while spaces are written as ``▁``; no text can hold it.
 LITERAL = "\ud800"
-#: Words whose ids are remembered per Python worker, and the longest such word.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 48
+#: Words that a Python worker remembers before it forgets those not seen for as
+#: long, about 250 bytes each, and the longest such word.
+REMEMBERED, REMEMBERED_LENGTH = 150_000, 48
 #: Characters of text that are cut into words at once.
-GROUP_LENGTH = 4_000_000
+GROUP_LENGTH = 1_000_000
 NORMAL, BYTE = 1, 6
 
 
@@ -58,6 +59,7 @@ class Codec:
         self.halves: dict[str, tuple[str, str]] = {}
         self.joined: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def last_merge(self, piece: str) -> tuple[str, str]:
         """The two pieces that the model's merges join last to make ``piece``."""
@@ -155,15 +157,16 @@ class Codec:
     def learn(self, words: set[str]) -> None:
         """Remember the ids of words.  In sorted order, a word goes on from the
         back pointers of the beginning that it shares with the one before."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         for memory in (self.joined, self.moves):
-            if len(memory) > REMEMBERED:
+            if len(memory) > 2 * REMEMBERED:
                 memory.clear()
         before, back, states = "", [""], [""]
         for word in sorted(words):
             if len(word) > REMEMBERED_LENGTH:
                 continue
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
             same = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -180,7 +183,10 @@ class Codec:
         for group in grouped(texts):
             split = [WORD.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)) if text else []
                      for text in group]
-            self.learn(set().union(*split).difference(self.known))
+            words = set().union(*split)
+            if len(self.known) > REMEMBERED:
+                self.known, self.older = {}, self.known
+            self.learn(words.difference(self.known))
             known = self.known
             for words in split:
                 yield b"".join([known.get(word) or self.packed(self.segment(word)) for word in words])
