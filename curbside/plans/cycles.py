@@ -166,22 +166,10 @@ def unmatched_pickups(deployments: DataFrame, pickups: DataFrame, pairs: DataFra
                              reason.alias("reason"))
 
 
-# The cycles stated in SQL (DuckDB dialect): an inequality join ranked per
-# deployment, the classic formulation.  The Spark plan above is a sweep; the
-# two share no logic, so the tests compare them.
+# The cycles stated in SQL (DuckDB dialect): the time of the next pickup of each
+# deployment, all pickups at that time, and a row per code of the vehicle.  The
+# Spark plan above is a sweep; the two share no logic, so the tests compare them.
 CYCLES_SQL_CTES = STORED_TABLES_SQL_CTES + """,
-vehicles AS (SELECT DISTINCT vehicle_id, qr_code FROM stored_pickups),
-ranked AS (
-  SELECT d.task_id AS deployment_task_id, p.task_id AS pickup_task_id, d.vehicle_id,
-         v.qr_code, d.time_task_resolved AS time_deployment, p.time_task_created AS time_pickup,
-         rank() OVER (PARTITION BY d.vehicle_id, d.task_id ORDER BY p.time_task_created) AS rk
-  FROM stored_deployments d
-  LEFT JOIN vehicles v ON d.vehicle_id = v.vehicle_id
-  LEFT JOIN stored_pickups p
-    ON d.vehicle_id = p.vehicle_id AND d.time_task_resolved < p.time_task_created),
-cycles AS (
-  SELECT deployment_task_id, pickup_task_id, vehicle_id, qr_code, time_deployment, time_pickup
-  FROM ranked WHERE rk = 1),
 next_time AS (
   SELECT d.task_id, min(p.time_task_created) AS t
   FROM stored_deployments d JOIN stored_pickups p
@@ -192,7 +180,10 @@ pairs AS (
          p.task_id AS pickup_task_id, p.time_task_created AS time_pickup
   FROM stored_deployments d
   LEFT JOIN next_time n ON n.task_id = d.task_id
-  LEFT JOIN stored_pickups p ON p.vehicle_id = d.vehicle_id AND p.time_task_created = n.t)
+  LEFT JOIN stored_pickups p ON p.vehicle_id = d.vehicle_id AND p.time_task_created = n.t),
+cycles AS (
+  SELECT deployment_task_id, pickup_task_id, vehicle_id, codes.qr_code, time_deployment, time_pickup
+  FROM pairs LEFT JOIN (SELECT DISTINCT vehicle_id, qr_code FROM stored_pickups) codes USING (vehicle_id))
 """
 
 DEPLOYMENT_CYCLES_SQL = f"WITH {CYCLES_SQL_CTES} SELECT * FROM cycles"
