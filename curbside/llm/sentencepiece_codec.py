@@ -236,12 +236,16 @@ class Tokenizer:
                 WORKER_CODECS[model_file] = Codec(pieces.value)
             return WORKER_CODECS[model_file]
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
         def encode(texts: pa.Array) -> pa.Array:
-            found = list(codec().encode(texts.to_pylist()))
+            listed = texts.to_pylist()
+            found = list(codec().encode(listed))
             offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
             values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
-            return pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
+            same = [codec().decode(memoryview(ids).cast("i")) == (text or "") for ids, text in zip(found, listed)]
+            return pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null()), pa.array(same, pa.bool_())],
+                ["ids", "round_trip"])
 
         @F.arrow_udf("long")
         def count(texts: pa.Array) -> pa.Array:
@@ -272,7 +276,8 @@ def with_ids(docs: DataFrame, model_file: str, text_column: str = "text") -> Dat
     ids decode to the very text.  A null text has null ids and no tokens, an
     empty one has no ids.  Columns of these names are replaced."""
     tokenizer = Tokenizer(docs.sparkSession, model_file)
-    encoded = docs.withColumn("ids", tokenizer.encode(F.col(text_column)))
-    return encoded.withColumns({
-        "n_tokens": F.size(F.coalesce("ids", F.array().cast("array<int>"))).cast("long"),
-        "round_trip": tokenizer.decode(F.col("ids")).eqNullSafe(F.col(text_column))})
+    encoded = tokenizer.encode(F.col(text_column))
+    return docs.withColumns({
+        "ids": encoded["ids"],
+        "n_tokens": F.size(F.coalesce(encoded["ids"], F.array().cast("array<int>"))).cast("long"),
+        "round_trip": encoded["round_trip"]})

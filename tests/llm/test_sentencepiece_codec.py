@@ -8,7 +8,7 @@ import random
 import pytest
 import sentencepiece
 
-from curbside.llm.sentencepiece_codec import Codec, read_pieces, with_ids
+from curbside.llm.sentencepiece_codec import Codec, Tokenizer, read_pieces, with_ids
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -55,4 +55,6 @@ def test_documents(spark, documents, library):
     for r in found:
         assert r.ids == (None if r.text is None else library.encode(r.text))
         assert r.n_tokens == len(r.ids or [])
+    back = with_ids(documents(rows), MODEL).select("text", Tokenizer(spark, MODEL).decode("ids").alias("back"))
+    assert all(r.text == r.back for r in back.collect())
     assert with_ids(documents([]), MODEL).count() == 0
