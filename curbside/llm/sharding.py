@@ -37,14 +37,14 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, sourc
     shuffle = F.when(F.col(id_column).isNotNull(), F.xxhash64(F.lit(seed), F.col(id_column)))
     store = stage(docs, "shards", keep, source=source, shuffle=shuffle, **derived)
     rows = store.withColumn("shuffle", F.coalesce("shuffle", F.xxhash64(F.lit(seed), "row")))
-    sizes = rows.groupBy("source").agg(F.count("*").alias("size")).checkpoint()
-    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    sizes = rows.groupBy("source").agg(F.count("*").alias("source_rows")).checkpoint()
+    total = sizes.agg(F.coalesce(F.sum("source_rows"), F.lit(0))).first()[0]
     buckets = 1 + total // BUCKET_ROWS
     # Half the hash range on either side of zero, cut into equal buckets.
     bucket = F.floor((F.col("shuffle") / F.lit(2.0**64) + 0.5) * buckets)
     ranked = bucketed_row_number(rows, "source", bucket, [F.col("shuffle"), F.col("row")], "rank")
     placed = (ranked.join(sizes, "source")
-                    .withColumn("fraction", (F.col("rank") - 0.5) / F.col("size"))
+                    .withColumn("fraction", (F.col("rank") - 0.5) / F.col("source_rows"))
                     .withColumn("corpus", F.lit(0)))
     order = [F.col("fraction"), F.col("source"), F.col("row")]
     placed = bucketed_row_number(placed, "corpus", F.floor(F.col("fraction") * buckets), order, "place")

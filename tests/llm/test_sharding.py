@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.llm import sharding
 from curbside.llm.sharding import assign_shards, write_shards
@@ -39,7 +40,7 @@ def test_same_seed_same_shards(spark):
 
 def test_few_rows_and_none(spark):
     assert assign_shards(build(spark, [])).count() == 0
-    rows = assign_shards(build(spark, ["a", "a", None])).select("shard", "slot").collect()
+    rows = assign_shards(build(spark, ["a", "a", None]), size=F.lit(5)).select("shard", "slot", "size").collect()
     assert len({r.shard for r in rows}) == 3 and {r.slot for r in rows} == {0}
 
 
