@@ -96,6 +96,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
+def glob_status(spark: SparkSession, pattern: str):
+    """Hadoop's file statuses of the paths matching a glob, hidden names included."""
+    fs, target = filesystem(spark, pattern)
+    return fs.globStatus(target) or []
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file once; an existing marker is left as it is.
 

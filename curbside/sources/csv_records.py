@@ -13,8 +13,9 @@ Spark's own reader).  The dialect:
 * fields bind to columns by position, whatever the header says.
 
 A record is *bad* -- and makes its whole file fail to import -- when it has
-the wrong number of fields, a NULL key, or a non-NULL time or number field
-(the empty string included) that does not parse.
+the wrong number of fields, a NULL key, a non-NULL time or number field (the
+empty string included) that does not parse, or a quote that is never closed.
+Such a quote takes the rest of the object into its field.
 """
 
 from __future__ import annotations
@@ -26,10 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.parse import parse_number, parse_timestamp
-
-# One field: a quoted run (with doubled quotes inside, and any stray text
-# after the closing quote) or an unquoted run up to the next comma.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+|[^,\r\n]*+)'
+from curbside.session import filesystem, glob_status
+
+# The text inside quotes, doubled quotes included.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+# A field whose quote is still open at the end of the object.
+UNCLOSED = r'"' + QUOTED_TEXT + r'\z'
+# One field: a quoted run (with any stray text after the closing quote), an
+# unclosed quote, or an unquoted run up to the next comma.
+FIELD = r'(?:"' + QUOTED_TEXT + r'"[^,\r\n]*+|' + UNCLOSED + r'|[^,"\r\n][^,\r\n]*+|)'
 # One record: fields separated by commas, starting at a character that is
 # not a line break, so blank lines yield nothing.
 RECORD = r"(?=[^\r\n])" + FIELD + r"(?:," + FIELD + r")*+"
@@ -50,11 +56,12 @@ def objects_under_prefix(objects: DataFrame, prefix: str) -> DataFrame:
 
 
 def unquote(field: Column) -> Column:
-    """Field text as data: NULL for an unquoted empty field, the inner text
-    with doubled quotes collapsed for a quoted one."""
-    quoted = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+    """Field text as data: NULL for an unquoted empty field; for a quoted one
+    the inner text with doubled quotes collapsed, then any stray text."""
+    parts = r'(?s)^"(' + QUOTED_TEXT + r')"?(.*)$'
+    inner = F.regexp_replace(F.regexp_extract(field, parts, 1), '""', '"')
     return (F.when(field == "", F.lit(None).cast("string"))
-             .when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(quoted, '""', '"'))
+             .when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, parts, 2)))
              .otherwise(field))
 
 
@@ -62,7 +69,8 @@ def csv_records(objects: DataFrame) -> DataFrame:
     """Every record after the header of every object.
 
     Input: (object_name, body).  Output: object_name, record_no (1 for the
-    first record after the header), fields (array of field texts).
+    first record after the header), fields (array of field texts), unclosed
+    (whether the record ends inside a quote).
     """
     raw = objects.select(
         "object_name",
@@ -70,7 +78,8 @@ def csv_records(objects: DataFrame) -> DataFrame:
     split = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_IN_RECORD), 1)
     return (raw.where(F.col("pos") >= 1)
                .select("object_name", F.col("pos").cast("long").alias("record_no"),
-                       F.transform(split, unquote).alias("fields")))
+                       F.transform(split, unquote).alias("fields"),
+                       F.element_at(split, -1).rlike("^" + UNCLOSED).alias("unclosed")))
 
 
 def scan_prefix(objects: DataFrame, prefix: str) -> DataFrame:
@@ -103,7 +112,7 @@ def typed_records(records: DataFrame, columns: Sequence[tuple[str, T.DataType]])
         value, failed = _typed(fields, idx, dtype)
         typed.append(value.alias(name))
         failures.append(failed)
-    any_failure = F.lit(False)
+    any_failure = F.col("unclosed")
     for failed in failures:
         any_failure = any_failure | failed
     reason = (F.when(F.size(fields) != len(columns), F.lit("field_count"))
@@ -121,26 +130,38 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     ``rides`` matches ``rides/...``, ``rides_old/...`` and ``rides-01.csv``.
     A prefix with no match gives an empty frame.  Only names under the
     prefix are listed (a glob on ``root/prefix*``), which matters on an
-    object store holding many other objects.
+    object store holding many other objects.  ``root`` may be relative and
+    any name may hold spaces or glob characters.  A file whose path does not
+    lie under ``root`` is an error, never left out.
     """
-    base = root.rstrip("/")
-    schema = "object_name string, updated_at timestamp, body string"
-    try:
-        df = spark.read.text(f"{base}/{prefix}*", wholetext=True, recursiveFileLookup=True)
-    except Exception as err:  # no such folder: nothing delivered yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    meta = df.select(F.col("_metadata.file_path").alias("path"),
+    fs, target = filesystem(spark, root)
+    base = fs.makeQualified(target).toUri().getPath().rstrip("/") + "/"
+    pattern = f"{_glob_literal(root.rstrip('/'))}/{_glob_literal(prefix)}*"
+    if not glob_status(spark, pattern):
+        return spark.createDataFrame([], "object_name string, updated_at timestamp, body string")
+    df = spark.read.text([pattern, *_skipped_folders(spark, pattern)],
+                         wholetext=True, recursiveFileLookup=True)
+    # File paths come as encoded URIs; a plus sign stands for itself in them.
+    uri = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    name = F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 30)).otherwise(
+        F.raise_error(F.concat(F.lit(f"not under {base}: "), path)))
+    return df.select(name.alias("object_name"),
                      F.col("_metadata.file_modification_time").alias("updated_at"),
                      F.col("value").alias("body"))
-    rel = F.regexp_extract(F.col("path"), r"^.*?" + _escape(base.split("://")[-1]) + r"/(.*)$", 1)
-    return (meta.select(rel.alias("object_name"), "updated_at", "body")
-                .where(F.col("object_name").startswith(prefix)))
 
 
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch)
-    return "".join(out)
+def _skipped_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders below the matches of ``pattern`` that Spark's file listing
+    skips, as their names start with '_' or '.'.  Their files are objects
+    like any other, so they are read by naming the folders."""
+    found = []
+    while glob_status(spark, pattern):
+        found += [_glob_literal(status.getPath().toString())
+                  for status in glob_status(spark, f"{pattern}/[_.]*") if status.isDirectory()]
+        pattern += "/*"
+    return found
+
+
+def _glob_literal(text: str) -> str:
+    return "".join("\\" + ch if ch in r"\{}[]*?" else ch for ch in text)

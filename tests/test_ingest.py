@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curbside.plans import ingest, refresh
 from curbside.session import fresh_dir
 from curbside.sources.csv_records import read_objects, scan_prefix
+from curbside.sources.snapshots import VERSION_PREFIX, append_if_absent, read_stored
 from curbside.streaming import imports as st_imports
 
 DEP_HEADER = "task_id,vehicle_id,time_task_created,time_task_resolved\n"
@@ -77,6 +78,8 @@ def test_header_is_ignored_binding_is_positional(spark):
     ("t1,v,2026-05-01", "field_count"),
     ("t1,v,2026-05-01 10:00:00,,extra", "field_count"),
     ("t1,v,2026-02-30 10:00:00,", "bad_value"),
+    ('t1,"v1,2026-05-01 10:00:00,', "field_count"),
+    ('t1,v,,"2026-05-01 10:00:00', "bad_value"),
 ])
 def test_kinds_of_bad_record(spark, line, reason):
     body = DEP_HEADER + line + "\n"
@@ -84,6 +87,16 @@ def test_kinds_of_bad_record(spark, line, reason):
     assert row.bad and row.reason == reason
 
 
+def test_unclosed_quote_takes_the_rest_and_rejects_the_file(spark):
+    header = "task_id,vehicle_id,qr_code,time_task_created,time_task_resolved\n"
+    body = header + 't1,v,q,,\n\nt2,"say ""x"", y,\nt3,v,q,,\n'
+    rows = scan_prefix(objects(spark, [("pickups/a.csv", body)]), "pickups").orderBy("record_no").collect()
+    assert [r.fields for r in rows] == [["t1", "v", "q", None, None],
+                                        ["t2", 'say "x", y,\nt3,v,q,,\n']]
+    assert [r.unclosed for r in rows] == [False, True]
+    assert ingest.rejected_object(objects(spark, [("pickups/a.csv", body)]), "pickups") == "pickups/a.csv"
+
+
 def test_bad_number(spark):
     header = "ride_id,vehicle_id,s,e,a,b,c,d,amount\n"
     good = "r1,v,,,1e-3,2.5,-3,.5,\n"
@@ -149,6 +162,39 @@ def test_read_objects_from_files(spark):
     assert read_objects(spark, os.path.join(root, "missing")).count() == 0
 
 
+def test_read_objects_finds_every_name(spark, tmp_path):
+    """Relative roots, spaces, glob characters and folders Spark would skip."""
+    names = ["rides/b c.csv", "rides/_late/x.csv", "rides/_late/.deep/y+z.csv", "rides/a%20b.csv",
+             "rides/[1]{2}.csv", "rides/_k=1/w.csv", "rides-é.csv", "rides/n/_m/o/p.csv"]
+    root = tmp_path / "my bucket [a]"
+    for name in [*names, "pickups/c.csv"]:
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"h\n{name}\n", encoding="utf-8")
+    absolute = {r.object_name: r.body for r in read_objects(spark, str(root), "rides").collect()}
+    assert absolute == {name: f"h\n{name}\n" for name in names}
+    assert read_objects(spark, f"file://{root}/").count() == len(names) + 1
+    relative = os.path.relpath(root, os.getcwd())
+    assert {r.object_name for r in read_objects(spark, relative, "rides").collect()} == set(names)
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stopped_first_write_is_repeated_whole(spark, tmp_path, committed):
+    """The first append stops before any file, or after some were committed."""
+    table = tmp_path / "deployments"
+    rows = spark.createDataFrame([("t1", "v1"), ("t2", "v2")], "task_id string, vehicle_id string")
+    stopped = table / f"{VERSION_PREFIX}000000000000001-stopped"
+    stopped.mkdir(parents=True)
+    if committed:
+        rows.limit(1).coalesce(1).write.mode("append").parquet(str(stopped))
+        (stopped / "_SUCCESS").unlink()
+    assert read_stored(spark, str(table)) is None
+    refresh.ensure_stored_table(spark, rows.limit(1), str(table))
+    for _ in range(2):
+        append_if_absent(spark, rows, str(table), "task_id")
+    assert sorted(r.task_id for r in read_stored(spark, str(table)).collect()) == ["t1", "t2"]
+
+
 def test_stream_import_equals_batch_and_survives_restart(spark):
     folder = tempfile.mkdtemp(prefix="objects-")
     rows = [("deployments/a.csv", dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc),
@@ -164,7 +210,7 @@ def test_stream_import_equals_batch_and_survives_restart(spark):
         stream = st_imports.object_stream(spark, f"{folder}/objects", "*.parquet")
         st_imports.start_stream_import(spark, stream, table, "deployments",
                                        checkpoint).awaitTermination()
-    got = sorted(r.task_id for r in spark.read.parquet(table).collect())
+    got = sorted(r.task_id for r in read_stored(spark, table).collect())
     assert got == ["t1", "t2"]
     assert st_imports.rejected_file(spark, table) == "deployments/b.csv"
 
