@@ -81,18 +81,9 @@ def ride_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Stored deployments and pickups, materialised once in the shared folder:
-    the cycle plans read each several times."""
-    shared_dir(spark)
-    t = FleetTables(spark, tables_dir)
-    return (stored.stored_deployments(t.deployment_feed).checkpoint(eager=True),
-            stored.stored_pickups(t.pickup_feed).checkpoint(eager=True))
-
-
-def _stored_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored rides, materialised once for jobs that read them twice."""
-    shared_dir(spark)
-    return stored.stored_rides(FleetTables(spark, tables_dir).ride_feed).checkpoint(eager=True)
+    """Stored deployments and pickups, written once: the cycle plans read each
+    several times."""
+    return stored_deployments(spark, tables_dir), stored_pickups(spark, tables_dir)
 
 
 # ---------------------------------------------------------------------- cycles
@@ -195,7 +186,7 @@ def _published_cycles(spark: SparkSession, deployments: DataFrame, pickups: Data
 def _report_parts(spark: SparkSession, tables_dir: str) -> rep.ReportParts:
     deployments, pickups = _stored(spark, tables_dir)
     cycles = _published_cycles(spark, deployments, pickups)
-    return rep.ReportParts(cycles, _stored_rides(spark, tables_dir))
+    return rep.ReportParts(cycles, stored_rides(spark, tables_dir))
 
 
 def vehicle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +261,7 @@ def ride_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_prefix(spark: SparkSession, tables_dir: str, prefix: str = "rides") -> DataFrame:
     """Raw CSV records of every pending object under ``prefix``."""
-    return _scan_prefix(FleetTables(spark, tables_dir).bucket_objects, prefix)
+    return _scan_prefix(FleetTables(spark, tables_dir).bucket_objects, prefix).drop("unclosed")
 
 
 def _scan_typed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -312,19 +303,22 @@ def bad_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _stored_tables_from_feeds(spark: SparkSession, tables_dir: str, root: str) -> None:
-    """Write the stored tables, as built from every delivered feed row, under
+def _stored_table_from_feed(spark: SparkSession, tables_dir: str, root: str, feed: str) -> None:
+    """Write a feed's stored table, as built from every delivered row, under
     ``root`` -- the state the pending objects are imported into."""
     t = FleetTables(spark, tables_dir)
-    refresh.ensure_stored_table(spark, stored.stored_rides(t.ride_feed), f"{root}/rides")
-    refresh.ensure_stored_table(spark, stored.stored_deployments(t.deployment_feed),
-                                f"{root}/deployments")
-    refresh.ensure_stored_table(spark, stored.stored_pickups(t.pickup_feed), f"{root}/pickups")
+    if feed == "rides":
+        rows = stored.stored_rides(t.ride_feed)
+    elif feed == "deployments":
+        rows = stored.stored_deployments(t.deployment_feed)
+    else:
+        rows = stored.stored_pickups(t.pickup_feed)
+    refresh.ensure_stored_table(spark, rows, f"{root}/{feed}")
 
 
 def _import(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     root = fresh_dir(spark, "stored")
-    _stored_tables_from_feeds(spark, tables_dir, root)
+    _stored_table_from_feed(spark, tables_dir, root, feed)
     objects = FleetTables(spark, tables_dir).bucket_objects
     return refresh.import_feed(spark, objects, f"{root}/{feed}", feed).table
 
@@ -348,7 +342,8 @@ def import_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import all three feeds and return the run log each import appends:
     objects loaded, the object that stopped the feed, and rows appended."""
     root = fresh_dir(spark, "stored")
-    _stored_tables_from_feeds(spark, tables_dir, root)
+    for feed in ingest.FEED_ORDER:
+        _stored_table_from_feed(spark, tables_dir, root, feed)
     objects = FleetTables(spark, tables_dir).bucket_objects
     paths = [refresh.import_feed(spark, objects, f"{root}/{feed}", feed).log_path
              for feed in ingest.FEED_ORDER]
@@ -358,7 +353,8 @@ def import_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nightly_fleet_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import all feeds, publish new cycles and the report for every code."""
     root = fresh_dir(spark, "fleet")
-    _stored_tables_from_feeds(spark, tables_dir, root)
+    for feed in ingest.FEED_ORDER:
+        _stored_table_from_feed(spark, tables_dir, root, feed)
     objects = FleetTables(spark, tables_dir).bucket_objects
     return refresh.nightly_refresh(spark, objects, root).report
 
@@ -439,7 +435,7 @@ def _members(spark: SparkSession, tables_dir: str,
     snapshot so they are computed once."""
     deployments, pickups = stored_tables or _stored(spark, tables_dir)
     cycles = _published_cycles(spark, deployments, pickups)
-    rides = _stored_rides(spark, tables_dir)
+    rides = stored_rides(spark, tables_dir)
     return cycles, rides, fleet.rides_in_cycle(cycles, rides)
 
 
@@ -565,13 +561,13 @@ def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str
 
 def _stream_import(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     root = fresh_dir(spark, "stream")
-    _stored_tables_from_feeds(spark, tables_dir, root)
+    _stored_table_from_feed(spark, tables_dir, root, feed)
     folder, glob = _stream_source(spark, tables_dir, "bucket_objects")
     query = st_imports.start_stream_import(
         spark, st_imports.object_stream(spark, folder, glob), f"{root}/{feed}", feed,
         f"{root}/_checkpoints/{feed}")
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/{feed}")
+    return snapshots.read_stored(spark, f"{root}/{feed}")
 
 
 def stream_import_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -625,8 +621,7 @@ def open_cycle_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open cycles with the hours since deployment, as of the latest
     delivered event."""
     deployments, pickups = _stored(spark, tables_dir)
-    rides = _stored_rides(spark, tables_dir)
-    as_of = fleet.latest_event_time(deployments, pickups, rides)
+    as_of = fleet.latest_event_time(deployments, pickups, _rides_plan(spark, tables_dir))
     return fleet.open_cycle_age(cyc.deployment_cycles(deployments, pickups), as_of)
 
 

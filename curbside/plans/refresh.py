@@ -22,7 +22,7 @@ from curbside.operators.dedup import first_per_key
 from curbside.plans import cycles as cyc
 from curbside.plans import ingest
 from curbside.plans import report as rep
-from curbside.session import path_exists, shared_dir
+from curbside.session import shared_dir
 from curbside.sources import snapshots
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def import_feed(spark: SparkSession, objects: DataFrame, table_path: str, feed:
         log.warning("import %s: stopped at bad file %s", feed, rejected)
     appended = snapshots.append_if_absent(spark, ingest.staged_rows(objects, feed, typed),
                                           table_path, key)
-    table = spark.read.parquet(table_path)
+    table = snapshots.read_stored(spark, table_path)
     # One row per run: how many objects loaded, which one stopped the feed,
     # how many rows were new.  The counts come from aggregates, not rows.
     loaded = (ingest.file_status(objects, feed, typed).where(F.col("status") == "loaded")
@@ -78,9 +78,9 @@ def import_feed(spark: SparkSession, objects: DataFrame, table_path: str, feed:
 
 
 def ensure_stored_table(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
-    """Create a stored table from ``rows`` unless it exists already."""
-    if not path_exists(spark, table_path):
-        rows.write.parquet(table_path)
+    """Create a stored table from ``rows`` unless a complete one exists already."""
+    if not snapshots.complete_versions(spark, table_path):
+        snapshots.publish_snapshot(rows, table_path)
 
 
 @dataclass

@@ -7,10 +7,10 @@ they see the previous snapshot until the new one is complete, and a failed
 or stopped run leaves the previous one readable.  Rerunning simply writes a
 new version.  Old versions are left in place.
 
-A stored table is a plain Parquet folder that only grows: new rows are
-appended after anti-joining the keys already there.  An interrupted append
-is completed by running the import again; it adds nothing twice because the
-anti join sees what was committed.
+A stored table is such a folder that only grows: each append writes the rows
+whose key is not there yet as a further version, and readers take all complete
+versions together (``read_stored``).  An append that was stopped is not seen;
+running it again adds its rows once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.session import list_dir, path_exists, shared_dir
+from curbside.session import list_dir, path_exists
 
 VERSION_PREFIX = "v="
 
@@ -89,23 +89,21 @@ def publish_snapshot(df: DataFrame, table_root: str, with_id: bool = False,
     return path
 
 
+def read_stored(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """All completed appends of a stored table, or None when there is none."""
+    versions = complete_versions(spark, table_path)
+    if not versions:
+        return None
+    return spark.read.parquet(*(f"{table_path.rstrip('/')}/{name}" for name in versions))
+
+
 def append_if_absent(spark: SparkSession, rows: DataFrame, table_path: str,
                      key: str) -> DataFrame:
     """Append the rows whose key is not yet in the table; return them.
 
-    The first write creates the table.  Rows must already be unique by key.
-    The appended batch is checkpointed first, so the returned frame is what
-    was written even though the table has changed since.
+    The first append creates the table.  Rows must already be unique by key.
     """
-    shared_dir(spark)
-    if path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).select(key)
-        fresh = rows.join(existing, key, "left_anti")
-    else:
-        fresh = rows
-    # Materialise the batch before writing: the anti join reads the table
-    # the write changes, so the batch must be fixed first.
-    staged = fresh.checkpoint(eager=True)
-    if not staged.isEmpty() or not path_exists(spark, table_path):
-        staged.write.mode("append").parquet(table_path)
-    return staged
+    existing = read_stored(spark, table_path)
+    fresh = rows if existing is None else rows.join(existing.select(key), key, "left_anti")
+    path = publish_snapshot(fresh.select(*rows.columns), table_path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ import os
 
 from curbside.__main__ import main
 from curbside.session import fresh_dir
+from curbside.sources.snapshots import read_stored
 
 HEADER = "task_id,vehicle_id,time_task_created,time_task_resolved\n"
 
@@ -26,5 +27,5 @@ def test_import_command_stops_at_bad_file(spark, tmp_path, capsys):
     code = main(["import", "deployments", "--bucket", bucket, "--stored", stored])
     out = capsys.readouterr().out
     assert code == 1 and '"rejected": "deployments/2026-06-01/b.csv"' in out
-    rows = spark.read.parquet(f"{stored}/deployments").collect()
+    rows = read_stored(spark, f"{stored}/deployments").collect()
     assert [r.task_id for r in rows] == ["t1"]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from curbside.functions.render import iso_utc_text, with_float_text
 from curbside.operators.asof import next_later_time
-from curbside.operators.interval import events_in_windows
+from curbside.operators.interval import (DEFAULT_BUCKET_SECONDS, FANOUT, _bucket_range,
+                                         bucketed_windows, events_in_windows)
 from curbside.operators.numbering import bucketed_row_number
 
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -63,7 +64,11 @@ def test_events_in_windows_matches_brute_force(spark):
     wdf = spark.createDataFrame(windows, "wid string, k string, s timestamp, e timestamp")
     edf = spark.createDataFrame(events, "rid string, k string, es timestamp, ee timestamp")
     got = sorted((r.wid, r.rid) for r in
-                 events_in_windows(wdf, edf, "k", "s", "e", "es", "ee", 3600, open_bucket_seconds=7200).collect())
+                 events_in_windows(wdf, edf, "k", "s", "e", "es", "ee", 60).collect())
+    assert got == _pairs_inside(windows, events)
+
+
+def _pairs_inside(windows, events):
     want = []
     for wid, wk, s, e in windows:
         for rid, ek, es, ee in events:
@@ -75,7 +80,30 @@ def test_events_in_windows_matches_brute_force(spark):
                 inside = es >= s
             if inside:
                 want.append((wid, rid))
-    assert got == sorted(want)
+    return sorted(want)
+
+
+def test_far_future_times_take_few_buckets(spark):
+    """One ride and one pickup dated 9999 neither lose pairs nor multiply rows."""
+    far = dt.datetime(9999, 12, 30, tzinfo=dt.timezone.utc)
+    windows = [("open", "v", _t(0), None), ("far", "v", _t(10), far), ("short", "v", _t(0), _t(90)),
+               ("backwards", "v", _t(90), _t(0)), ("after", "v", far, None)]
+    events = [("early", "v", _t(5), _t(6)), ("late", "v", _t(60), _t(80)), ("far", "v", far, far),
+              ("year", "v", _t(600_000), _t(600_030)), ("before", "v", _t(-9_000_000), _t(5))]
+    wdf = spark.createDataFrame(windows, "wid string, k string, s timestamp, e timestamp")
+    edf = spark.createDataFrame(events, "rid string, k string, es timestamp, ee timestamp")
+    got = events_in_windows(wdf, edf, "k", "s", "e", "es", "ee")
+    assert sorted((r.wid, r.rid) for r in got.collect()) == _pairs_inside(windows, events)
+    width_us = DEFAULT_BUCKET_SECONDS * 1_000_000
+    first, last = _bucket_range(edf, "es", width_us)
+    per_window = bucketed_windows(wdf, "s", "e", first, last, width_us).groupBy("wid").count()
+    assert all(r["count"] <= 5 * 2 * FANOUT for r in per_window.collect())
+
+
+def test_windows_without_events(spark):
+    wdf = spark.createDataFrame([("w", "v", _t(0), None)], "wid string, k string, s timestamp, e timestamp")
+    edf = spark.createDataFrame([], "rid string, k string, es timestamp, ee timestamp")
+    assert events_in_windows(wdf, edf, "k", "s", "e", "es", "ee").count() == 0
 
 
 def test_bucketed_row_number_is_a_dense_order(spark):
