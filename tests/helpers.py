@@ -65,7 +65,8 @@ def duck_rows(con, sql: str, columns: list[str], digits: int = 6) -> list[tuple]
 def assert_same_rows(df, con, sql: str, digits: int = 6) -> None:
     got = spark_rows(df, digits)
     want = duck_rows(con, sql, df.columns, digits)
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    in_got, in_want = set(got), set(want)
+    missing = [r for r in want if r not in in_got]
+    extra = [r for r in got if r not in in_want]
     assert len(got) == len(want) and not missing and not extra, (
         f"rows {len(got)} vs {len(want)}; missing {missing[:5]}; extra {extra[:5]}")
