@@ -4,7 +4,10 @@ Pages of one host share a template.  Merging their element trees shows, for each
 branch, on how many pages it stands and in how many ways it varies: in its
 presentation (the sequence of child elements) and in its content (the text).  A
 branch that looks and reads alike on most pages has low entropy and so low
-importance: it is template, and is removed from each page.
+importance: it is template, and is removed from each page, unless a branch inside
+it is not.  Pages of a host that read alike count once, so that copies of a page do
+not make it template; only a site that is nothing but copies of one page is judged by them,
+and only where an article tells what the main text is.
 
 Elements that are template by their role (navigation, header, footer, adverts,
 forms, comments and the like) are always removed, since a host with few pages
@@ -47,19 +50,25 @@ class Branch:
     """An element that can be removed as a whole.  ``path`` is a digest of the
     tags and names from the root down to it."""
 
-    def __init__(self, path: str, parent: "Branch | None", removed: bool):
-        self.path, self.parent, self.removed = path, parent, removed
+    def __init__(self, path: str, tag: str, parent: "Branch | None", by_role: bool):
+        self.path, self.tag, self.parent, self.by_role = path, tag, parent, by_role
+        self.removed = by_role or (parent is not None and parent.removed)
         self.children: list[str] = []
         self.text: list[str] = []
         self.article = False
 
+    @property
+    def judged(self) -> bool:
+        """Whether a site's statistics may remove it."""
+        return not (self.removed or self.article or self.tag in ("", "html", "body"))
+
 
 class PageParser(HTMLParser):
     """Collects a page's branches and its text with the branch of each part."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        root = Branch("", None, False)
+        root = Branch("", "", None, False)
         self.branches, self.open, self.parts = [root], [("", root)], []
 
     def handle_starttag(self, tag, attrs):
@@ -70,11 +79,11 @@ class PageParser(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        by_role = tag in TEMPLATE_TAGS or (tag not in ARTICLE | {"html", "body"} and not TEMPLATE_NAMES.isdisjoint(
-            names.replace("-", " ").replace("_", " ").split()))
+        words = set(names.replace("-", " ").replace("_", " ").split())
+        by_role = tag in TEMPLATE_TAGS or (tag not in ARTICLE | {"html", "body"} and not TEMPLATE_NAMES.isdisjoint(words))
         if tag in BRANCHES or by_role:
             path = xxhash.xxh64_hexdigest(f"{branch.path}/{tag}.{names}")
-            branch = Branch(path, branch, branch.removed or by_role)
+            branch = Branch(path, tag, branch, by_role)
             self.branches.append(branch)
             if tag in ARTICLE and not branch.removed:
                 above = branch
@@ -109,38 +118,56 @@ def parsed(html: str | None) -> PageParser:
     return parser
 
 
-def page_branches(html: str | None) -> list[tuple[str, int, int]]:
-    """(path, presentation, content) for each path on a page, the latter two as
-    hashes of the child elements and of all text below.  Equal paths of one page
-    count as one branch."""
-    hashed = lambda parts: xxhash.xxh64_intdigest(" ".join(parts)) >> 1
-    found: dict[str, tuple[list[str], list[str]]] = {}
-    for branch in reversed(parsed(html).branches[1:]):
-        if not branch.removed and not branch.article:
+def kept_text(page: PageParser) -> str:
+    """The text of the branches that are not removed: white space within a block
+    is one space, as is the border between blocks."""
+    return " ".join("".join(text for branch, text in page.parts if not branch.removed).split())
+
+
+def hashed(parts: list[str]) -> int:
+    return xxhash.xxh64_intdigest(" ".join(parts)) >> 1
+
+
+def page_branches(html: str | None) -> list[tuple[str, int, int, int, int]]:
+    """(path, presentation, content, page, articles) for each path on a page: hashes of
+    the child elements, of all text below, and of the page's text, and 1 if the page
+    has an article, else 0.  Equal paths of one page count as one branch.  The empty path stands for the page."""
+    page = parsed(html)
+    whole = hashed([kept_text(page)])
+    found: dict[str, tuple[list[str], list[str]]] = {"": ([], [])}
+    for branch in reversed(page.branches):
+        if branch.judged:
             branch.parent.text.append(str(hashed(branch.text)))
             children, text = found.setdefault(branch.path, ([], []))
             children += branch.children
             text += branch.text
-    return [(path, hashed(children), hashed(text)) for path, (children, text) in found.items()]
+    return [(path, hashed(children), hashed(text), whole, int(page.branches[0].article)) for path, (children, text) in found.items()]
 
 
 def main_text(html: str | None, template: set[str]) -> str:
-    """The text outside template branches: white space within a block is one
-    space, as is the border between blocks."""
+    """The text outside template branches.  A branch stays if one inside it has
+    text and is not template."""
     page = parsed(html)
+    needed = set()
+    for branch in reversed(page.branches[1:]):
+        if id(branch) in needed or (not branch.removed and branch.path not in template and "".join(branch.text).strip()):
+            needed.add(id(branch.parent))
+    dropped = set()
     for branch in page.branches[1:]:
-        branch.removed |= branch.parent.removed or (branch.path in template and not branch.article)
-    return " ".join("".join(text for branch, text in page.parts if not branch.removed).split())
+        if id(branch.parent) in dropped or (branch.judged and branch.path in template and id(branch) not in needed):
+            dropped.add(id(branch))
+            branch.removed = True
+    return kept_text(page)
 
 
 BRANCH_ROWS = ArrayType(StructType().add("path", StringType()).add("presentation", LongType())
-                        .add("content", LongType()))
+                        .add("content", LongType()).add("page", LongType()).add("articles", LongType()))
 
 
 @F.arrow_udf(BRANCH_ROWS)
 def branches_of(pages: pa.Array) -> pa.Array:
-    keys = ("path", "presentation", "content")
-    kind = pa.list_(pa.struct([("path", pa.string()), ("presentation", pa.int64()), ("content", pa.int64())]))
+    keys = ("path", "presentation", "content", "page", "articles")
+    kind = pa.list_(pa.struct([("path", pa.string()), *((key, pa.int64()) for key in keys[1:])]))
     return pa.array([[dict(zip(keys, b)) for b in page_branches(page.as_py())] for page in pages], kind)
 
 
@@ -153,18 +180,27 @@ def text_of(pages: pa.Array, templates: pa.Array) -> pa.Array:
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, template): the paths of low importance on each host.  Each stands
     on LEAST_PAGES pages or more, so there are far fewer than branches."""
-    branches = pages.select("host", F.inline(branches_of("html")))
+    branches = (pages.select("host", F.inline(branches_of("html"))).groupBy("host", "path", "page")
+                     .agg(F.min("presentation").alias("presentation"), F.min("content").alias("content"),
+                          F.sum("articles").alias("articles")))
     kinds = F.array(F.struct(F.lit("presentation").alias("kind"), F.col("presentation").alias("look")),
                     F.struct(F.lit("content").alias("kind"), F.col("content").alias("look")))
-    looks = (branches.select("host", "path", F.inline(kinds))
-                     .groupBy("host", "path", "kind", "look").agg(F.count("*").alias("n")))
+    looks = (branches.select("host", "path", "articles", F.inline(kinds)).groupBy("host", "path", "kind", "look")
+                     .agg(F.count("*").alias("n"), F.sum("articles").alias("articles")))
     pages_with = F.sum("n")
     entropy = F.log(pages_with) - F.sum(F.col("n") * F.log("n")) / pages_with
-    return (looks.groupBy("host", "path", "kind").agg(pages_with.alias("pages"), entropy.alias("entropy"))
-                 .where(F.col("pages") >= LEAST_PAGES)
-                 .groupBy("host", "path").agg(F.avg(F.col("entropy") / F.log("pages")).alias("importance"))
-                 .where(F.col("importance") < LEAST_IMPORTANCE)
-                 .groupBy("host").agg(F.collect_set("path").alias("template")))
+    judged = (looks.groupBy("host", "path", "kind")
+                   .agg(pages_with.alias("pages"), entropy.alias("entropy"), F.sum("articles").alias("articles"))
+                   .groupBy("host", "path")
+                   .agg(F.max("pages").alias("pages"), F.max("articles").alias("articles"),
+                        F.avg(F.when(F.col("pages") > 1, F.col("entropy") / F.log("pages")).otherwise(0)).alias("importance")))
+    enough = (F.col("pages") >= LEAST_PAGES) | ((F.col("pages") == 1) & (F.col("articles") >= LEAST_PAGES))
+    alike = enough & (F.col("importance") < LEAST_IMPORTANCE) & (F.col("path") != "")
+    known = lambda branch: (branch["pages"] > 1) | (F.col("site") == 1)
+    return (judged.groupBy("host").agg(F.max("pages").alias("site"),
+                                       F.collect_list(F.when(alike, F.struct("path", "pages"))).alias("alike"))
+                  .select("host", F.filter("alike", known)["path"].alias("template"))
+                  .where(F.size("template") > 0))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

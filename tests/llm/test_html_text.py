@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from curbside.llm.html_text import extract_text, main_text
+from curbside.llm.html_text import extract_text, main_text, parsed
 
 PAGE = """<!DOCTYPE html><html><head><title>No &amp; no</title><style>p{}</style></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><!-- ad --><div class="top ad">Buy!</div>
@@ -38,5 +38,19 @@ def test_branches_that_repeat_over_a_site_go(spark):
     assert (texts[200], texts[201], texts[202]) == ("Call us today", "x", "")
 
 
+def test_copies_of_a_page_do_not_make_a_site_template(spark):
+    """Half of the pages are copies of one, and none has an article element."""
+    story = lambda i: f"<html><body><div class=x2>Story {i}</div></body></html>"
+    rows = [(i, f"http://a.example/{i}", story(max(i, 499))) for i in range(1000)]
+    found = extract_text(build(spark, rows)).select("page.page_id", "text").collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {max(i, 499)}" for i in range(1000)}
+
+
+def test_a_branch_with_text_of_its_own_inside_stays():
+    page = parsed("<div class=x1>Lead<div class=x2>Story</div><div class=x3>Call us</div></div>")
+    outer, _, box = [branch.path for branch in page.branches[1:]]
+    assert main_text("<div class=x1>Lead<div class=x2>Story</div><div class=x3>Call us</div></div>", {outer, box}) == "Lead Story"
+
+
 def test_no_pages(spark):
     assert extract_text(build(spark, [])).count() == 0
