@@ -11,8 +11,8 @@ and only where an article tells what the main text is.
 
 Elements that are template by their role (navigation, header, footer, adverts,
 forms, comments and the like) are always removed, since a host with few pages
-tells little.  An article, and what holds one, is never removed, even where many
-pages carry copies of it.
+tells little.  An article is never removed, even where many pages carry copies of
+it; an element that holds one loses only its other parts.
 
 Branches are counted with Spark aggregations, so a host with very many pages is
 no special case.  A page is parsed inside a task, twice.
@@ -39,8 +39,11 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 #: Elements that make up branches; others only hold text.
 BRANCHES = set("html body main article section div table ul ol dl blockquote figure details center".split())
 ARTICLE = {"article", "main"}
-TEMPLATE_TAGS = set("head title script style noscript template nav header footer aside form button select "
-                    "textarea iframe object svg menu dialog".split())
+#: Elements that a page shows as a control or not at all, with all they hold.
+UNREAD_TAGS = set("head title script style noscript template button select textarea iframe object svg".split())
+#: Names of articles that are not the page's own, if they stand in an element removed by role.
+FOREIGN_ARTICLES = set("ad advert comment promo related reply sponsored".split())
+TEMPLATE_TAGS = UNREAD_TAGS | set("nav header footer aside form menu dialog".split())
 TEMPLATE_NAMES = set("ad ads advert advertisement banner sponsored promo nav navbar navigation menu breadcrumb "
                      "breadcrumbs header footer sidebar aside widget comment comments reply replies notice cookie "
                      "cookies consent newsletter subscribe popup modal share sharing social related".split())
@@ -53,6 +56,7 @@ class Branch:
     def __init__(self, path: str, tag: str, parent: "Branch | None", by_role: bool):
         self.path, self.tag, self.parent, self.by_role = path, tag, parent, by_role
         self.removed = by_role or (parent is not None and parent.removed)
+        self.unread = tag in UNREAD_TAGS or (parent is not None and parent.unread)
         self.children: list[str] = []
         self.text: list[str] = []
         self.article = False
@@ -85,7 +89,8 @@ class PageParser(HTMLParser):
             path = xxhash.xxh64_hexdigest(f"{branch.path}/{tag}.{names}")
             branch = Branch(path, tag, branch, by_role)
             self.branches.append(branch)
-            if tag in ARTICLE and not branch.removed:
+            if tag in ARTICLE and not branch.unread and not (branch.removed and words & FOREIGN_ARTICLES):
+                branch.removed = False
                 above = branch
                 while above and not above.article:
                     above.article, above = True, above.parent
@@ -115,6 +120,8 @@ def parsed(html: str | None) -> PageParser:
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
+    if not kept_text(parser):
+        unwrap(parser.branches)
     return parser
 
 
@@ -124,6 +131,15 @@ def kept_text(page: PageParser) -> str:
     return " ".join("".join(text for branch, text in page.parts if not branch.removed).split())
 
 
+def unwrap(branches: list[Branch]) -> None:
+    """For a page whose whole text stands in elements removed by role: a form or
+    named element around other branches is the page's frame, and stays."""
+    frames = {id(b.parent) for b in branches[1:] if not b.by_role and b.parent.by_role
+              and not b.parent.parent.removed and b.parent.tag not in TEMPLATE_TAGS - {"form"}}
+    for branch in branches[1:]:
+        branch.removed = id(branch) not in frames and (branch.by_role or branch.parent.removed)
+
+
 def hashed(parts: list[str]) -> int:
     return xxhash.xxh64_intdigest(" ".join(parts)) >> 1
 

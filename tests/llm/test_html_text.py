@@ -52,5 +52,16 @@ def test_a_branch_with_text_of_its_own_inside_stays():
     assert main_text("<div class=x1>Lead<div class=x2>Story</div><div class=x3>Call us</div></div>", {outer, box}) == "Lead Story"
 
 
+def test_elements_around_an_article_lose_only_their_other_parts():
+    article = "<article><h1>Tea</h1><form>Search</form>Story</article>"
+    for start, end in [('<div class="page has-sidebar">', "</div>"), ("<form>", "</form>"), ("<form><div id=header>", "</div></form>")]:
+        assert main_text(f"<body>{start}<nav>Home</nav>Menu<div>{article}</div><aside>More</aside>{end}", set()) == "Tea Story"
+        assert main_text(f"<body>{start}<nav>Home</nav><main>{article}</main>{end}", set()) == "Tea Story"
+    comment = "<div id=comments><article class=comment-body>First!</article></div>"
+    assert main_text(f"<form>{article}{comment}</form><template>{article}</template>", set()) == "Tea Story"
+    assert main_text("<body><form><nav>Home</nav><h1>Tea</h1><div>Story</div></form>", set()) == "Tea Story"
+    assert main_text("<body><nav><div>Home</div></nav><div class=ad>Buy!</div>", set()) == ""
+
+
 def test_no_pages(spark):
     assert extract_text(build(spark, [])).count() == 0
