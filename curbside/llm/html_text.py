@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-#: Branches on fewer pages of a host than this are not judged by entropy.
-LEAST_PAGES = 10
+#: A branch on fewer pages of a host than this is judged only if half of the host's
+#: pages have it, and must be the more alike the fewer they are.
+FEW_PAGES = 10
 #: Share of the greatest possible entropy below which a branch is template.
 LEAST_IMPORTANCE = 0.3
 
@@ -195,7 +196,7 @@ def text_of(pages: pa.Array, templates: pa.Array) -> pa.Array:
 
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, template): the paths of low importance on each host.  Each stands
-    on LEAST_PAGES pages or more, so there are far fewer than branches."""
+    on several pages, so there are far fewer than branches."""
     branches = (pages.select("host", F.inline(branches_of("html"))).groupBy("host", "path", "page")
                      .agg(F.min("presentation").alias("presentation"), F.min("content").alias("content"),
                           F.sum("articles").alias("articles")))
@@ -210,9 +211,11 @@ def site_templates(pages: DataFrame) -> DataFrame:
                    .groupBy("host", "path")
                    .agg(F.max("pages").alias("pages"), F.max("articles").alias("articles"),
                         F.avg(F.when(F.col("pages") > 1, F.col("entropy") / F.log("pages")).otherwise(0)).alias("importance")))
-    enough = (F.col("pages") >= LEAST_PAGES) | ((F.col("pages") == 1) & (F.col("articles") >= LEAST_PAGES))
-    alike = enough & (F.col("importance") < LEAST_IMPORTANCE) & (F.col("path") != "")
-    known = lambda branch: (branch["pages"] > 1) | (F.col("site") == 1)
+    enough = (F.col("pages") > 1) | (F.col("articles") >= FEW_PAGES)
+    least = LEAST_IMPORTANCE * F.least(F.lit(1.0), F.col("pages") / FEW_PAGES)
+    alike = enough & (F.col("importance") < least) & (F.col("path") != "")
+    known = lambda branch: (branch["pages"] >= FEW_PAGES) | (2 * branch["pages"] >= F.col("site")) & (
+        (branch["pages"] > 1) | (F.col("site") == 1))
     return (judged.groupBy("host").agg(F.max("pages").alias("site"),
                                        F.collect_list(F.when(alike, F.struct("path", "pages"))).alias("alike"))
                   .select("host", F.filter("alike", known)["path"].alias("template"))

@@ -63,5 +63,12 @@ def test_elements_around_an_article_lose_only_their_other_parts():
     assert main_text("<body><nav><div>Home</div></nav><div class=ad>Buy!</div>", set()) == ""
 
 
+def test_a_site_of_few_pages_is_judged_too(spark):
+    box = "<div class=x1>Call us</div>"
+    rows = [(i, f"http://{n}.example/{i}", f"{box}<div class=x2>Story {i}</div>") for n in (2, 3, 9) for i in range(10 * n, 11 * n)]
+    assert {(r[0], r[1]) for r in extract_text(build(spark, rows)).select("page.page_id", "text").collect()} == {
+        (i, f"Story {i}") for i, _, _ in rows}
+
+
 def test_no_pages(spark):
     assert extract_text(build(spark, [])).count() == 0
