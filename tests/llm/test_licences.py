@@ -19,6 +19,20 @@ def test_every_statement_is_recognised():
     assert all(model.scan(text) == [] for text in PROSE + [None, "", "\n\n", "the License", "GNU " * 10_000])
 
 
+def test_versions_short_forms_and_identifiers():
+    model = train(PROSE * 20)
+    for text, family in {"Licensed under CC BY-SA 3.0": "CC-BY-SA", "Licensed under CC BY 3.0": "CC-BY",
+                         "// SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: EPL-2.0": "EPL",
+                         "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL", 'license = "ISC"': "ISC",
+                         "The code is under the GPLv3.": "GPL", "Available under the 3-clause BSD license": "BSD",
+                         "License: LGPL-2.1": "LGPL", "license: mit": "MIT", "MIT-licensed": "MIT",
+                         "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL", "under a Creative Commons Attribution-Share Alike 2.5 License": "CC-BY-SA",
+                         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                         "granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC"}.items():
+        assert [s["family"] for s in model.scan(text)] == [family], text
+    assert model.scan("Wir fahren under mit dem Auto. I like the Apache helicopter and the BSD.\n\nThe MIT License is short.") == []
+
+
 def test_documents(spark, documents):
     rows = [(i, f"Prose number {i}.\n" + PROSE[i % 4]) for i in range(40)]
     rows += [(100, "Text.\nReleased under the MIT License."), (101, None), (102, ""), (None, "Licensed under CC BY-NC 4.0."),
