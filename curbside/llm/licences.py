@@ -3,7 +3,8 @@
 A statement either names a licence ("under the MIT License", "License: GPL-3.0", an
 SPDX identifier, a heading, also several licences in a row) or is a passage of a
 licence's text.  A name leaves no doubt, so its probability is 1.  Version numbers play
-no part.  Each line is a paragraph, and may hold several statements.
+no part.  Paragraphs end at blank lines, so a statement may run
+over several lines, and a paragraph may hold several statements.
 
 Passages are looked for in windows of words.  Multinomial logistic regression over
 word pairs classifies each window that holds most word pairs of a passage.  The model
@@ -101,7 +102,8 @@ UNKNOWN = "unknown"
 SAMPLE, VARIANTS = 4000, 60
 LEAST_PROBABILITY, LEAST_OVERLAP = 0.5, 0.7
 WORD = re.compile(r"cc0|[^\W\d_]+", re.IGNORECASE)
-PARAGRAPH = re.compile(r"\S[^\n]*")
+#: Lines up to the next blank one.
+PARAGRAPH = re.compile(r"\S[^\n]*(?:\n[^\S\n]*\S[^\n]*)*")
 
 
 def word_pairs(paragraph: str) -> set[tuple[str, str]]:

@@ -33,6 +33,16 @@ def test_versions_short_forms_and_identifiers():
     assert model.scan("Wir fahren under mit dem Auto. I like the Apache helicopter and the BSD.\n\nThe MIT License is short.") == []
 
 
+def test_wrapped_and_several_statements():
+    model = train(PROSE * 20)
+    found = lambda text: [(s["paragraph"], s["family"]) for s in model.scan(text)]
+    assert found("A.\n\nB\nThis work is licensed under the GNU General\nPublic License, version 3") == [(3, "GPL")]
+    assert found("Dual-licensed under the MIT License or the Apache License, Version 2.0.") == [(0, "MIT"), (0, "Apache")]
+    assert found("SPDX-License-Identifier: (MPL-2.0 OR LGPL-2.1+)") == [(0, "MPL"), (0, "LGPL")]
+    passages = [STATEMENTS["MIT"][1], "word " * 50, STATEMENTS["BSD"][1], STATEMENTS["Zlib"][0], "Released under CC0."]
+    assert found(" ".join(passages)) == [(0, "MIT"), (0, "BSD"), (0, "Zlib"), (0, "CC0")]
+
+
 def test_documents(spark, documents):
     rows = [(i, f"Prose number {i}.\n" + PROSE[i % 4]) for i in range(40)]
     rows += [(100, "Text.\nReleased under the MIT License."), (101, None), (102, ""), (None, "Licensed under CC BY-NC 4.0."),
