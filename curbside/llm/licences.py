@@ -270,7 +270,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
     parts = F.split("text", r"\n\s*\n")
     part = F.get(parts, F.pmod(F.xxhash64("text"), F.size(parts)).cast("int"))
     rows = docs.where("text is not null").select(F.xxhash64("text").alias("order"), part.alias("part"))
-    chosen = rows.orderBy("order").limit(sample).select(known_pairs(F.left("part", F.lit(2000))).alias("held")).collect()
+    chosen = rows.orderBy("order").limit(sample).select(known_pairs("part").alias("held")).collect()
     ordinary = [{KNOWN[i] for i in row.held} for row in chosen]
     stated = [s for texts in STATED.values() for s in texts]
     return learn([held for held in ordinary if all(len(held & s) < 0.5 * len(s) for s in stated)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from curbside.llm import licences
 from curbside.llm.licences import STATEMENTS, fit, licence_statements, train
 
 PROSE = ["The driver needs a license to use the car in public.", "Version 2.0 of the software is out.",
@@ -52,3 +53,8 @@ def test_documents(spark, documents):
     stated = sorted((str(r.doc_id), [s.family for s in r.found]) for r in found if r.found)
     assert stated == [("100", ["MIT"]), ("103", ["Apache", "MIT"]), ("103", ["Apache", "MIT"]), ("None", ["CC-BY-NC"])]
     assert documents([]).select(licence_statements(fit(documents([])), F.col("text"))).count() == 0
+
+
+def test_training_reads_whole_paragraphs(documents, monkeypatch):
+    monkeypatch.setattr(licences, "learn", lambda ordinary: ordinary)
+    assert fit(documents([(1, "word " * 1000 + "the GNU General")])) == [{("the", "gnu"), ("gnu", "general")}]
