@@ -17,6 +17,7 @@ are grouped by the texts themselves.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,12 @@ from curbside.llm.staging import stage, without_rows
 from curbside.session import fresh_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without the megabytes that RocksDB else reserves for each partition.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Digests that occur more than once are broadcast up to this many (about 100 bytes each).
 BROADCAST_DIGESTS = 500_000
 
@@ -42,15 +47,17 @@ def sha256(text: Column) -> Column:
 @contextmanager
 def disk_backed_state(spark: SparkSession):
     """Streaming queries started inside keep their state in RocksDB."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def grouped(rows, *keys: str):
@@ -69,7 +76,7 @@ def digest_state(store: DataFrame, id_column: str) -> DataFrame:
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{work}/groups/batch={batch_id}")
 
-    source = store.inputFiles()[0].rpartition("/")[0]
+    source = unquote(store.inputFiles()[0]).rpartition("/")[0]
     stream = (spark.readStream.schema(store.schema).parquet(source)
                    .select("row", "digest", "n_chars", F.col("doc")[id_column].alias("id")))
     with disk_backed_state(spark):

@@ -53,5 +53,19 @@ def test_different_texts_under_one_digest_stay_apart(documents):
     assert sizes(found(find_duplicates(documents(ROWS), digest=weak))) == sizes(expected(ROWS))
 
 
+def test_many_partitions_in_a_folder_with_a_space(documents, spark, tmp_path, monkeypatch):
+    """The state of 200 partitions takes little disk beside its few rows."""
+    for module in ("staging", "exact_dedup"):
+        monkeypatch.setattr(f"curbside.llm.{module}.fresh_dir",
+                            lambda spark, name: str(tmp_path / "shared folder" / name))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert found(find_duplicates(documents(ROWS))) == expected(ROWS)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 50_000_000
+
+
 def test_empty_table(documents):
     assert find_duplicates(documents([])).count() == 0
