@@ -20,6 +20,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 import numpy as np
@@ -81,6 +82,12 @@ class Encoder:
                              self.dtype)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker: later tasks find the words of earlier ones."""
+    return Encoder(tokenizer)
+
+
 def id_type(tokenizer: Tokenizer) -> np.dtype:
     """The narrowest type that holds every id."""
     return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -198,7 +205,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, id_column
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder = Encoder(tokenizer.value)
+                encoder = worker_encoder(tokenizer.value)
                 end = np.array([end_id], encoder.dtype)
                 system, path = arrow_path(name)
                 system.create_dir(os.path.dirname(path), recursive=True)
