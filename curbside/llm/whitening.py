@@ -74,8 +74,8 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, n
         root = np.sqrt(np.maximum(a * a - 4 * b * c, 0))
         step = np.where(a <= 0, (a - root) / (2 * c), 2 * b / (a + root))
         ahead = x + step
-        ahead = np.where((ahead > low) & (ahead < high), ahead, (low + high) / 2)
-        settled = np.abs(ahead - x) <= 1e-13 * np.abs(ahead)
+        ahead = np.where((ahead >= low) & (ahead <= high) & (ahead != 0), ahead, (low + high) / 2)
+        settled = np.abs(ahead - x) <= 1e-8 * np.abs(ahead)  # steps square the error
         x = ahead
         if settled.all():
             break
