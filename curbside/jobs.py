@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside import schemas
 from curbside.operators.dedup import first_per_key
-from curbside.plans import approx, audit, fleet, graph, ingest, lookups, pricing, refresh
+from curbside.plans import approx, areas, audit, fleet, graph, ingest, ledger, lookups, pricing, refresh
 from curbside.plans import cycles as cyc
 from curbside.plans import report as rep
 from curbside.plans import stored
@@ -37,7 +38,11 @@ log = logging.getLogger(__name__)
 SPLIT_DAY = "2026-05-01"
 # Default parameters of the parameterised jobs.
 SINCE_DAY = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+FORECAST_DAY = dt.date(2026, 5, 25)
 PLACEHOLDER_CODE = "ZZ00000"
+REQUESTED_CODES = (PLACEHOLDER_CODE, "F9WW9AX", "M9KK8BL", "m9kk8bl", "AB12CDO")
+# Folders, unlike the bare names that also match siblings such as rides_old/.
+CONFIGURED_PREFIXES = {"rides": "rides/", "deployments": "deployments/", "pickups": "pickups/"}
 
 
 # ---------------------------------------------------------------- stored tables
@@ -93,11 +98,11 @@ def _cycles_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cyc.deployment_cycles(deployments, pickups)
 
 
-def deployment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deployment_cycles(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Every stored deployment paired with its vehicle's next pickup,
-    fanned out over the vehicle's codes; the cycles table is replaced as a
-    whole by publishing a new snapshot, which is returned."""
-    root = fresh_dir(spark, "deployment_cycles")
+    fanned out over the vehicle's codes; the cycles table at ``table_root`` is
+    replaced as a whole by publishing a new snapshot, which is returned."""
+    root = table_root or fresh_dir(spark, "deployment_cycles")
     snapshots.publish_snapshot(_cycles_plan(spark, tables_dir), root,
                                sort_by=["qr_code", "time_deployment"])
     return snapshots.read_snapshot(spark, root, schemas.CYCLES)
@@ -239,6 +244,18 @@ def vehicle_report_for_lookups(spark: SparkSession, tables_dir: str) -> DataFram
     return rep.report_for_codes(vehicle_report(spark, tables_dir), lookups)
 
 
+def vehicle_report_for_codes(spark: SparkSession, tables_dir: str,
+                             codes: Sequence[str] = REQUESTED_CODES) -> DataFrame:
+    """The reports of a few given codes, or not_found.  The stored cycles and
+    rides are laid out by code and by vehicle first; the request itself then
+    reads a few files of each and rebuilds nothing."""
+    root = fresh_dir(spark, "stored")
+    for feed in ingest.FEED_ORDER:
+        _stored_table_from_feed(spark, tables_dir, root, feed)
+    refresh.rebuild_cycles(spark, root)
+    return refresh.reports_from_stored(spark, root, codes)
+
+
 def _code_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(qr_code, status) of every code with cycles; the status needs only the
     latest cycle, so no rides are read."""
@@ -313,7 +330,7 @@ def _stored_table_from_feed(spark: SparkSession, tables_dir: str, root: str, fee
         rows = stored.stored_deployments(t.deployment_feed)
     else:
         rows = stored.stored_pickups(t.pickup_feed)
-    refresh.ensure_stored_table(spark, rows, f"{root}/{feed}")
+    refresh.ensure_stored_table(spark, rows, f"{root}/{feed}", refresh.STORED_ORDER.get(feed))
 
 
 def _import(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -338,6 +355,45 @@ def import_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _import(spark, tables_dir, "pickups")
 
 
+def import_past_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import all feeds up to their first bad file, then set the bad files aside
+    and load those that waited behind them; per object its outcome and new keys."""
+    root = fresh_dir(spark, "stored")
+    objects = FleetTables(spark, tables_dir).bucket_objects
+    outcomes = []
+    for feed in ingest.FEED_ORDER:
+        _stored_table_from_feed(spark, tables_dir, root, feed)
+        for past_bad_files in (False, True):
+            ledger.import_objects(spark, objects, f"{root}/{feed}", feed, past_bad_files=past_bad_files)
+        outcomes.append(ledger.object_outcomes(spark, f"{root}/{feed}", feed))
+    return ledger.all_feeds(outcomes)
+
+
+def import_configured_folders(spark: SparkSession, tables_dir: str,
+                              prefixes: dict[str, str] = CONFIGURED_PREFIXES) -> DataFrame:
+    """Import all feeds from the given name prefixes; the object and record that
+    each newly stored key came from."""
+    root = fresh_dir(spark, "stored")
+    objects = FleetTables(spark, tables_dir).bucket_objects
+    found = []
+    for feed, prefix in prefixes.items():
+        _stored_table_from_feed(spark, tables_dir, root, feed)
+        run = ledger.import_objects(spark, objects, f"{root}/{feed}", feed, prefix)
+        found.append(run.origins.select(F.lit(feed).alias("feed"), "key", "object_name", "record_no"))
+    return ledger.all_feeds(found)
+
+
+def cycles_from_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import deployments and pickups, then rebuild the cycles from what that
+    left stored, as a later run would."""
+    root = fresh_dir(spark, "stored")
+    objects = FleetTables(spark, tables_dir).bucket_objects
+    for feed in ("deployments", "pickups"):
+        _stored_table_from_feed(spark, tables_dir, root, feed)
+        refresh.import_feed(spark, objects, f"{root}/{feed}", feed)
+    return refresh.rebuild_cycles(spark, root)
+
+
 def import_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import all three feeds and return the run log each import appends:
     objects loaded, the object that stopped the feed, and rows appended."""
@@ -478,6 +534,34 @@ def daily_fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.daily_fleet_summary(_rides_plan(spark, tables_dir))
 
 
+def restated_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: revenue as stored and as corrected by amounts re-sent later."""
+    return fleet.restated_daily_revenue(FleetTables(spark, tables_dir).ride_feed)
+
+
+def double_booked_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides that overlap other rides of the same vehicle, which one vehicle can't give."""
+    return fleet.double_booked_rides(_rides_plan(spark, tables_dir))
+
+
+def area_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and map area: rides that took vehicles away and that brought them."""
+    return areas.area_flows(_rides_plan(spark, tables_dir))
+
+
+def vehicle_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's last sighting, and whether it still stands on the street."""
+    t = FleetTables(spark, tables_dir)
+    return areas.vehicle_positions(_rides_plan(spark, tables_dir), stored.stored_deployments(t.deployment_feed),
+                                   _pickups_plan(spark, tables_dir))
+
+
+def area_demand_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date = FORECAST_DAY) -> DataFrame:
+    """Per map area and day of a week: the rides, and how many earlier rides foretold."""
+    shared_dir(spark)
+    return areas.area_demand_forecast(_rides_plan(spark, tables_dir), first_day)
+
+
 def ride_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rides with missing or implausible values, with every flag."""
     return fleet.ride_anomalies(_rides_plan(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.interval import DEFAULT_BUCKET_SECONDS, events_in_windows
 from curbside.operators.numbering import bucketed_row_number
+from curbside.operators.overlap import count_overlaps
 from curbside.plans.cycles import CYCLES_SQL_CTES, cycle_windows
 from curbside.plans.stored import STORED_TABLES_SQL_CTES
 
@@ -115,6 +116,33 @@ def daily_fleet_summary(rides: DataFrame) -> DataFrame:
                       F.count_if(F.col("gross_amount").isNull()).alias("unpriced")))
 
 
+def restated_daily_revenue(ride_feed: DataFrame) -> DataFrame:
+    """Per UTC day of the stored ride's start: revenue as stored and as restated
+    by the last delivered amount.
+
+    Deliveries are in order of the date in their folder's name, so that a replay
+    of an old folder doesn't undo a later correction.  Both amounts of a ride
+    come from one aggregation over its deliveries.
+    """
+    folder = F.try_element_at(F.split("file_name", "/"), F.lit(2))
+    delivered = F.when(folder.rlike(r"^\d{4}-\d{2}-\d{2}$"), folder).otherwise("")
+    amount = F.col("gross_amount")
+    first = F.min_by(F.struct("time_ride_start", amount.alias("amount")), F.struct("file_name", "line_no"))
+    last = F.max_by(amount, F.when(amount.isNotNull(), F.struct(delivered.alias("delivered"), "file_name", "line_no")))
+    rides = ride_feed.groupBy("ride_id").agg(first.alias("stored"), last.alias("restated"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0.0))
+    return (rides.where(F.col("stored.time_ride_start").isNotNull())
+                 .groupBy(F.to_date("stored.time_ride_start").alias("day"))
+                 .agg(F.count("*").alias("rides"),
+                      F.count_if(~F.col("stored.amount").eqNullSafe(F.col("restated"))).alias("corrected"),
+                      total("stored.amount").alias("stored_revenue"), total("restated").alias("restated_revenue")))
+
+
+def double_booked_rides(rides: DataFrame) -> DataFrame:
+    """Rides that overlap other rides of their vehicle, and how many."""
+    return count_overlaps(rides, "vehicle_id", "ride_id", "time_ride_start", "time_ride_end").where("overlaps > 0")
+
+
 def ride_anomaly_flags() -> F.Column:
     """The flags that apply to a stored ride, in a fixed order."""
     lat1, lng1, lat2, lng2 = (F.col(c) for c in ("start_lat", "start_lng", "end_lat", "end_lng"))
@@ -325,3 +353,21 @@ SELECT deployment_task_id, vehicle_id,
        (epoch_us((SELECT t FROM as_of)) - epoch_us(time_deployment)) / 3600000000.0 AS open_hours
 FROM cycles WHERE time_pickup IS NULL AND time_deployment IS NOT NULL
 GROUP BY deployment_task_id, vehicle_id, time_deployment"""
+
+RESTATED_DAILY_REVENUE_SQL = f"""WITH {STORED_TABLES_SQL_CTES},
+priced AS (
+  SELECT ride_id, gross_amount AS restated FROM ride_feed WHERE gross_amount IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY
+    CASE WHEN regexp_full_match(split_part(file_name, '/', 2), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+         THEN split_part(file_name, '/', 2) ELSE '' END DESC, file_name DESC, line_no DESC) = 1)
+SELECT CAST(timezone('UTC', time_ride_start) AS DATE) AS day, count(*) AS rides,
+       count(*) FILTER (WHERE gross_amount IS DISTINCT FROM restated) AS corrected,
+       coalesce(sum(gross_amount), 0.0) AS stored_revenue, coalesce(sum(restated), 0.0) AS restated_revenue
+FROM stored_rides LEFT JOIN priced USING (ride_id) WHERE time_ride_start IS NOT NULL GROUP BY 1"""
+
+DOUBLE_BOOKED_RIDES_SQL = f"""WITH {STORED_TABLES_SQL_CTES},
+timed AS (SELECT ride_id, vehicle_id, time_ride_start AS s, time_ride_end AS e FROM stored_rides
+          WHERE vehicle_id IS NOT NULL AND time_ride_end > time_ride_start)
+SELECT a.ride_id, a.vehicle_id, count(*) AS overlaps FROM timed a JOIN timed b
+  ON a.vehicle_id = b.vehicle_id AND a.ride_id <> b.ride_id AND a.s < b.e AND b.s < a.e
+GROUP BY ALL"""

@@ -29,13 +29,15 @@ def stored_columns(feed: str) -> list[str]:
     return schemas.RIDE_COLUMNS if feed == "rides" else feed_columns(feed)
 
 
-def scan_feed(objects: DataFrame, feed: str) -> DataFrame:
-    """Typed records of a feed's pending objects, with ``bad`` and ``reason``."""
-    prefix, _, fields = schemas.FEEDS[feed]
-    return typed_records(scan_prefix(objects, prefix), fields)
+def scan_feed(objects: DataFrame, feed: str, prefix: str | None = None) -> DataFrame:
+    """Typed records of a feed's pending objects, with ``bad`` and ``reason``.
+    ``prefix`` replaces the feed's usual name prefix."""
+    usual, _, fields = schemas.FEEDS[feed]
+    return typed_records(scan_prefix(objects, usual if prefix is None else prefix), fields)
 
 
-def file_status(objects: DataFrame, feed: str, typed: DataFrame | None = None) -> DataFrame:
+def file_status(objects: DataFrame, feed: str, typed: DataFrame | None = None,
+                prefix: str | None = None) -> DataFrame:
     """One row per visible object of the feed: records, bad_records,
     first_bad_record and status (loaded, rejected, not_tried).
 
@@ -43,9 +45,9 @@ def file_status(objects: DataFrame, feed: str, typed: DataFrame | None = None) -
     they come after the first bad object.  ``typed`` may pass the feed's
     already parsed records (``scan_feed``) so they are not parsed again.
     """
-    prefix = schemas.FEEDS[feed][0]
+    prefix = schemas.FEEDS[feed][0] if prefix is None else prefix
     names = objects_under_prefix(objects, prefix).select("object_name")
-    typed = scan_feed(objects, feed) if typed is None else typed
+    typed = scan_feed(objects, feed, prefix) if typed is None else typed
     per_object = (typed.groupBy("object_name")
                        .agg(F.count("*").alias("records"),
                             F.count_if(F.col("bad")).alias("bad_records"),

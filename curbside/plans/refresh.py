@@ -12,6 +12,7 @@ pickups, so the result equals a full rebuild.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ class ImportResult:
     log_path: str | None = None
 
 
+#: Reports look rides up by vehicle.  The time splits vehicles with very many rides.
+STORED_ORDER = {"rides": ["vehicle_id", "time_ride_start"]}
+
 RUN_LOG_SCHEMA = ("feed string, run_at timestamp, objects_loaded bigint, "
                   "rejected_object string, rows_appended bigint")
 
@@ -77,10 +81,12 @@ def import_feed(spark: SparkSession, objects: DataFrame, table_path: str, feed:
     return ImportResult(feed, rejected, appended, table, log_path)
 
 
-def ensure_stored_table(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
-    """Create a stored table from ``rows`` unless a complete one exists already."""
+def ensure_stored_table(spark: SparkSession, rows: DataFrame, table_path: str,
+                        order: list[str] | None = None) -> None:
+    """Create a stored table from ``rows`` unless a complete one exists already,
+    laid out in ``order`` if given."""
     if not snapshots.complete_versions(spark, table_path):
-        snapshots.publish_snapshot(rows, table_path)
+        snapshots.publish_snapshot(rows, table_path, sort_by=order, spread=order is not None)
 
 
 @dataclass
@@ -108,20 +114,43 @@ def nightly_refresh(spark: SparkSession, objects: DataFrame, stored_root: str,
     result = RefreshResult()
     for feed in ingest.FEED_ORDER:
         result.imports[feed] = import_feed(spark, objects, f"{root}/{feed}", feed)
-    deployments = result.imports["deployments"].table
-    pickups = result.imports["pickups"].table
     rides = result.imports["rides"].table
-    cycles_root = f"{root}/deployment_cycles"
-    result.cycles_path = snapshots.publish_snapshot(
-        cyc.deployment_cycles(deployments, pickups), cycles_root, with_id=True,
-        sort_by=["qr_code", "time_deployment"])
-    cycles = snapshots.read_snapshot(spark, cycles_root, schemas.CYCLES_WITH_ID).drop("id")
+    cycles = rebuild_cycles(spark, root)
+    result.cycles_path = snapshots.current_version(spark, f"{root}/deployment_cycles")
     report_root = f"{root}/vehicle_report"
     snapshots.publish_snapshot(rep.vehicle_report(cycles, rides, n), report_root)
     result.report = snapshots.read_snapshot(spark, report_root, schemas.REPORT)
     return result
 
 
+def stored_table(spark: SparkSession, stored_root: str, feed: str) -> DataFrame:
+    """A stored table that earlier imports left, or an error that says which is missing."""
+    table = snapshots.read_stored(spark, f"{stored_root.rstrip('/')}/{feed}")
+    if table is None:
+        raise FileNotFoundError(f"no stored {feed} under {stored_root}: import them first")
+    return table
+
+
+def rebuild_cycles(spark: SparkSession, stored_root: str) -> DataFrame:
+    """Replace the cycles table by one built from the stored deployments and
+    pickups.  Nothing is imported, and the stored tables are only read."""
+    cycles = cyc.deployment_cycles(stored_table(spark, stored_root, "deployments"),
+                                   stored_table(spark, stored_root, "pickups"))
+    cycles_root = f"{stored_root.rstrip('/')}/deployment_cycles"
+    snapshots.publish_snapshot(cycles, cycles_root, with_id=True, spread=True,
+                               sort_by=["qr_code", "time_deployment"])
+    return snapshots.read_snapshot(spark, cycles_root, schemas.CYCLES_WITH_ID).drop("id")
+
+
+def reports_from_stored(spark: SparkSession, stored_root: str, codes: Sequence[str]) -> DataFrame:
+    """The reports of a few codes from the stored cycles and rides, as they are."""
+    root = f"{stored_root.rstrip('/')}/deployment_cycles"
+    cycles = snapshots.read_snapshot(spark, root, schemas.CYCLES_WITH_ID)
+    if cycles is None:
+        raise FileNotFoundError(f"no cycles under {stored_root}: build them first")
+    return rep.look_up_reports(cycles.drop("id"), stored_table(spark, stored_root, "rides"), codes)
+
+
 # ------------------------------------------------------------ incremental
 
 def delivery_state(feed_rows: DataFrame, key: str) -> DataFrame:

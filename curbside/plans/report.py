@@ -19,6 +19,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -212,6 +214,25 @@ def report_for_codes(report: DataFrame, codes: DataFrame) -> DataFrame:
         "rides", "deployments")
 
 
+def look_up_reports(cycles: DataFrame, rides: DataFrame, codes: Sequence[str],
+                    n: int = REPORT_SIZE) -> DataFrame:
+    """The reports of a few given codes (exact text), read from the stored tables.
+
+    Only these codes' cycles are read, and only the rides of the vehicles in
+    their latest cycles: at most one vehicle per code, so their ids pass through
+    the driver and reach the scan of the rides as a filter.  Where the tables are
+    laid out by code and by vehicle, a lookup opens a few files of each.  Codes
+    without cycles get ``not_found``; a code given twice gives one row.
+    """
+    spark = cycles.sparkSession
+    wanted = sorted(set(codes))
+    mine = cycles.where(F.col("qr_code").isin(wanted))
+    latest = latest_cycle(latest_n_cycles(mine, 1)).select("vehicle_id").distinct().collect()
+    vehicles = [row.vehicle_id for row in latest if row.vehicle_id is not None]
+    report = vehicle_report(mine, rides.where(F.col("vehicle_id").isin(vehicles)), n)
+    return report_for_codes(report, spark.createDataFrame([(code,) for code in wanted], "qr_code string"))
+
+
 def report_json(report: DataFrame) -> DataFrame:
     """qr_code, status and the JSON document the report endpoint returns.
 

@@ -59,6 +59,11 @@ def version_for_batch(batch_id: int) -> str:
     return f"{VERSION_PREFIX}{int(batch_id):015d}"
 
 
+def version_for_run(run: str) -> str:
+    """Version-name prefix of one run that writes several tables."""
+    return f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{run}"
+
+
 def read_snapshot_before(spark: SparkSession, table_root: str, version: str,
                          schema: T.StructType | None = None) -> DataFrame | None:
     """The newest complete snapshot whose version sorts before ``version``."""
@@ -70,15 +75,18 @@ def read_snapshot_before(spark: SparkSession, table_root: str, version: str,
 
 
 def publish_snapshot(df: DataFrame, table_root: str, with_id: bool = False,
-                     sort_by: list[str] | None = None, version: str | None = None) -> str:
+                     sort_by: list[str] | None = None, version: str | None = None,
+                     spread: bool = False) -> str:
     """Write ``df`` as a new complete version; return its path.
 
     ``with_id`` adds a unique 64-bit ``id`` per row.  Ids come from the
     partition index and the row's place in it, so they are unique even when
     tasks are retried.  ``sort_by`` clusters rows within files so Parquet
-    statistics can skip row groups for selective reads.
+    statistics can skip row groups for selective reads.  ``spread`` also
+    gives each file a range of its own in that order, so that a lookup opens
+    few files; name a second column to split a value that many rows share.
     """
-    out = df
+    out = df.repartitionByRange(*sort_by) if spread else df
     if with_id:
         out = out.select(F.monotonically_increasing_id().alias("id"), *df.columns)
     if sort_by:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from curbside import jobs
-from curbside.plans import audit, cycles, fleet, lookups, report, stored
+from curbside.plans import areas, audit, cycles, fleet, lookups, report, stored
 from helpers import assert_same_rows, duck
 
 CASES = {
@@ -53,6 +53,10 @@ CASES = {
     "qr_lookup_traffic": (jobs.qr_lookup_traffic, lookups.QR_LOOKUP_TRAFFIC_SQL),
     "open_cycle_age": (jobs.open_cycle_age, fleet.OPEN_CYCLE_AGE_SQL),
     "warehouse_gaps": (jobs.warehouse_gaps, cycles.WAREHOUSE_GAPS_SQL),
+    "restated_daily_revenue": (jobs.restated_daily_revenue, fleet.RESTATED_DAILY_REVENUE_SQL),
+    "double_booked_rides": (jobs.double_booked_rides, fleet.DOUBLE_BOOKED_RIDES_SQL),
+    "area_flows": (jobs.area_flows, areas.AREA_FLOWS_SQL),
+    "vehicle_positions": (jobs.vehicle_positions, areas.VEHICLE_POSITIONS_SQL),
 }
 
 
@@ -64,7 +68,8 @@ def test_job_matches_sql(spark, sf001, name):
 
 ODD_CASES = ("stored_rides", "deployment_cycles", "next_pickup_asof", "latest_n_cycles",
              "top_rides_by_revenue", "deployment_backfill", "rides_in_cycle",
-             "feed_quality_by_file", "constraint_audit", "unmatched_pickups", "warehouse_gaps")
+             "feed_quality_by_file", "constraint_audit", "unmatched_pickups", "warehouse_gaps",
+             "restated_daily_revenue", "double_booked_rides", "area_flows", "vehicle_positions")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
