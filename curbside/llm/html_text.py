@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
+from curbside.session import shared_dir
+
 #: A branch on fewer pages of a host than this is judged only if half of the host's
 #: pages have it, and must be the more alike the fewer they are.
 FEW_PAGES = 10
@@ -48,6 +50,21 @@ TEMPLATE_TAGS = UNREAD_TAGS | set("nav header footer aside form menu dialog".spl
 TEMPLATE_NAMES = set("ad ads advert advertisement banner sponsored promo nav navbar navigation menu breadcrumb "
                      "breadcrumbs header footer sidebar aside widget comment comments reply replies notice cookie "
                      "cookies consent newsletter subscribe popup modal share sharing social related".split())
+#: Words that only say where such an element stands or what it is made of, as in comment-list.
+PLAIN_WORDS = set("area articles bar bottom box block body button buttons container content form global icons inner "
+                  "item items left link links list main posts primary right secondary section site slot stories "
+                  "top unit wrap wrapper".split())
+HEADINGS = {f"h{level}" for level in range(1, 7)}
+#: Bytes of templates that are broadcast at most.  Beyond that each is copied for so
+#: many parts of its host's pages, so that no task gets all pages of a host.
+BROADCAST_BYTES, HOST_PARTS = 32_000_000, 64
+
+
+def names_template(name: str) -> bool:
+    """Whether a class, id or role says that an element is no part of the article.
+    ``comment-list`` does; ``share-price`` or ``entry-header`` don't, as their other words have a meaning of their own."""
+    words = set(name.replace("_", "-").split("-")) - {""}
+    return not words.isdisjoint(TEMPLATE_NAMES) and words <= TEMPLATE_NAMES | PLAIN_WORDS
 
 
 class Branch:
@@ -60,7 +77,7 @@ class Branch:
         self.unread = tag in UNREAD_TAGS or (parent is not None and parent.unread)
         self.children: list[str] = []
         self.text: list[str] = []
-        self.article = False
+        self.article = self.frame = False
 
     @property
     def judged(self) -> bool:
@@ -83,12 +100,14 @@ class PageParser(HTMLParser):
             self.parts.append((branch, " "))
         if tag in VOID:
             return
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")  # a heading's id repeats its text
+        names = " ".join(value or "" for name, value in attrs if name in telling).lower()
         words = set(names.replace("-", " ").replace("_", " ").split())
-        by_role = tag in TEMPLATE_TAGS or (tag not in ARTICLE | {"html", "body"} and not TEMPLATE_NAMES.isdisjoint(words))
+        by_role = tag in TEMPLATE_TAGS or (tag not in ARTICLE | {"html", "body"} and any(map(names_template, names.split())))
         if tag in BRANCHES or by_role:
             path = xxhash.xxh64_hexdigest(f"{branch.path}/{tag}.{names}")
             branch = Branch(path, tag, branch, by_role)
+            branch.frame = not TEMPLATE_NAMES.isdisjoint(words) and tag not in ARTICLE | {"html", "body"}
             self.branches.append(branch)
             if tag in ARTICLE and not branch.unread and not (branch.removed and words & FOREIGN_ARTICLES):
                 branch.removed = False
@@ -121,6 +140,9 @@ def parsed(html: str | None) -> PageParser:
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
+    for branch in parser.branches[1:]:  # a page's frame, such as has-sidebar, keeps the article only
+        own = branch.tag in ARTICLE and branch.article
+        branch.removed |= branch.frame and branch.article or branch.parent.removed and not own
     if not kept_text(parser):
         unwrap(parser.branches)
     return parser
@@ -230,8 +252,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     page = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("page"), host.alias("host"), "html")
-    templates = site_templates(page)
-    return page.join(templates, "host", "left").select("page", text_of("html", "template").alias("text"))
+    shared_dir(pages.sparkSession)
+    templates = site_templates(page).checkpoint()
+    size = templates.agg(F.sum(F.length("host") + 16 * F.size("template"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        joined = page.join(F.broadcast(templates), "host", "left")
+    else:
+        part = F.pmod(F.xxhash64("html"), F.lit(HOST_PARTS)).cast("int")
+        copies = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        joined = page.withColumn("part", part).join(copies, ["host", "part"], "left")
+    return joined.select("page", text_of("html", "template").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

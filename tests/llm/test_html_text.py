@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from curbside.llm import html_text
 from curbside.llm.html_text import extract_text, main_text, parsed
 
 PAGE = """<!DOCTYPE html><html><head><title>No &amp; no</title><style>p{}</style></head><body>
@@ -22,9 +25,11 @@ def build(spark, rows):
     return spark.createDataFrame([(*r, "mine") for r in rows], "page_id long, url string, html string, text string")
 
 
-def test_branches_that_repeat_over_a_site_go(spark):
+@pytest.mark.parametrize("broadcast", [html_text.BROADCAST_BYTES, -1])
+def test_branches_that_repeat_over_a_site_go(spark, monkeypatch, broadcast):
     """The same unnamed box on all pages is template; so it is not on another
     host, and a repeated article stays."""
+    monkeypatch.setattr(html_text, "BROADCAST_BYTES", broadcast)
     box = '<div class="x1">Call us today</div>'
     rows = [(i, f"http://A.example/{i}", f"<body>{box}<div class=x2>Story {i}{'<p>more' * (i % 7)}</div>") for i in range(30)]
     rows += [(100 + i, f"http://b.example/{i}", f"{box}<article>Copied story</article>") for i in range(30)]
@@ -52,6 +57,21 @@ def test_a_branch_with_text_of_its_own_inside_stays():
     assert main_text("<div class=x1>Lead<div class=x2>Story</div><div class=x3>Call us</div></div>", {outer, box}) == "Lead Story"
 
 
+@pytest.mark.parametrize("element", [
+    '<p class="share-price">{}</p>', '<section id="related-work">{}</section>', '<p id="ad-hoc">{}</p>',
+    '<h2 id="notice-period">{}</h2>', '<h2 id="menu">{}</h2>', '<div class="entry-header"><h1>{}</h1></div>',
+    '<div class="page has-sidebar">{}</div>', '<div class="post_header x">{}</div>'])
+def test_names_that_only_hold_such_a_word_keep_their_text(element):
+    assert main_text(f"<article>{element.format('Kept')}<p>Story</p></article>", set()) == "Kept Story"
+
+
+@pytest.mark.parametrize("name", ["ad", "comment-list", "x ad-slot", "site-header", "sidebar_left", "cookie-notice",
+                                  "related-posts", "share-buttons", "main-nav", "Comments"])
+def test_names_of_other_parts_go(name):
+    assert main_text(f"<article><p>Story</p><div class='{name}'>Gone</div></article>", set()) == "Story"
+    assert main_text(f"<article><p>Story</p><section id='{name}'>Gone</section></article>", set()) == "Story"
+
+
 def test_elements_around_an_article_lose_only_their_other_parts():
     article = "<article><h1>Tea</h1><form>Search</form>Story</article>"
     for start, end in [('<div class="page has-sidebar">', "</div>"), ("<form>", "</form>"), ("<form><div id=header>", "</div></form>")]:
