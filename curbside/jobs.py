@@ -204,9 +204,8 @@ def vehicle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each code's report as the endpoint's JSON document, written as JSON Lines."""
-    docs = rep.report_json(vehicle_report(spark, tables_dir))
     out = fresh_dir(spark, "vehicle_report_json")
-    docs.write.json(out)
+    rep.report_lines(rep.report_json(vehicle_report(spark, tables_dir))).write.text(out)
     return spark.read.schema("qr_code string, status string, document string").json(out)
 
 

@@ -251,6 +251,14 @@ def report_json(report: DataFrame) -> DataFrame:
         F.when(F.col("status") == schemas.STATUS_OK, document).alias("document"))
 
 
+def report_lines(documents: DataFrame) -> DataFrame:
+    """The rows of ``report_json`` as one JSON object a line, which holds the
+    document itself, not its text."""
+    head = F.to_json(F.struct("qr_code", "status"), {"ignoreNullFields": "false"})
+    return documents.select(F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"document":'),
+                                     F.coalesce("document", F.lit("null")), F.lit("}")).alias("value"))
+
+
 def lookup_status(lookups: DataFrame, statuses: DataFrame) -> DataFrame:
     """Every logged request with the status its exact code text gets.
 

@@ -1,12 +1,15 @@
 """Deployment cycles kept current while deployment and pickup rows stream in.
 
 Both feeds arrive as one stream of tagged rows (late rows and repeated keys
-included).  Each micro-batch merges its rows into the delivery state of
-each feed -- the winning row per key, by (file_name, line_no) -- finds the
-vehicles whose stored rows changed, recomputes only their cycles and
-publishes a new cycles snapshot.  Every table is versioned by micro-batch:
-a batch reads the newest versions of earlier batches, so a batch replayed
-after a failure computes the same result again.
+included).  The winning row per key, by (file_name, line_no), and the cycles
+are kept in parts by a hash of the vehicle.  As a vehicle's cycles depend on
+nothing but its own rows, a micro-batch rewrites only the parts of vehicles whose
+stored rows it changes, and repeated keys rewrite nothing.  To know which keys are
+stored, it reads the key columns of the stored rows.
+
+All parts of a micro-batch become visible with one manifest.  A batch reads the
+manifest of earlier batches, so a batch replayed after a failure computes the
+same result again.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside import schemas
-from curbside.plans import refresh
+from curbside.operators.dedup import first_per_key
+from curbside.plans import cycles as cyc
 from curbside.session import shared_dir
 from curbside.sources import snapshots
+from curbside.sources.parts import PartedTables, part_of
 
 DEPLOYMENT_STATE = T.StructType(schemas.DEPLOYMENTS_FEED.fields + [
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
@@ -39,33 +44,38 @@ def tagged_feed_stream(deployment_rows: DataFrame, pickup_rows: DataFrame) -> Da
     return d.unionByName(p)
 
 
-def _state_or_empty(spark: SparkSession, root: str, version: str, schema: T.StructType) -> DataFrame:
-    previous = snapshots.read_snapshot_before(spark, root, version, schema)
-    return previous if previous is not None else spark.createDataFrame([], schema)
+def _merged(tables: PartedTables, table: str, schema: T.StructType,
+            rows: DataFrame) -> tuple[DataFrame, DataFrame, set[int]]:
+    """The keys that ``rows`` carry, their winning rows from now on, and the parts
+    that change.  At most as many part numbers as there are parts reach the driver."""
+    keys = rows.select("task_id").distinct()
+    before = tables.read(table, schema).join(keys, "task_id", "left_semi").checkpoint()
+    after = first_per_key(before.unionByName(rows.select(*before.columns)), "task_id").checkpoint()
+    changes = after.exceptAll(before).unionByName(before.exceptAll(after))
+    changed = changes.select(part_of("vehicle_id", "task_id").alias("part")).distinct().collect()
+    return keys, after, {row.part for row in changed}
 
 
 def cycles_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
-    """Merge one micro-batch and publish the updated cycles."""
-    root = state_root.rstrip("/")
+    """Merge one micro-batch and publish the parts that it changes."""
     version = snapshots.version_for_batch(batch_id)
+    tables = PartedTables(spark, state_root, before=version)
     rows = batch.checkpoint(eager=True)
-    old_dep = _state_or_empty(spark, f"{root}/deployments", version, DEPLOYMENT_STATE)
-    old_pick = _state_or_empty(spark, f"{root}/pickups", version, PICKUP_STATE)
-    old_cycles = _state_or_empty(spark, f"{root}/deployment_cycles", version, schemas.CYCLES)
-
-    dep_rows = rows.where(F.col("feed") == "deployments").select(*DEPLOYMENT_STATE.fieldNames())
-    pick_rows = rows.where(F.col("feed") == "pickups").select(*PICKUP_STATE.fieldNames())
-    dep = refresh.merge_delivery(old_dep, dep_rows, "task_id")
-    pick = refresh.merge_delivery(old_pick, pick_rows, "task_id")
-    new_dep = dep.state.checkpoint(eager=True)
-    new_pick = pick.state.checkpoint(eager=True)
-    cycles = refresh.update_cycles(old_cycles, refresh.Merge(new_dep, dep.before, dep.after),
-                                   refresh.Merge(new_pick, pick.before, pick.after))
-
-    snapshots.publish_snapshot(new_dep, f"{root}/deployments", version=version)
-    snapshots.publish_snapshot(new_pick, f"{root}/pickups", version=version)
-    snapshots.publish_snapshot(cycles, f"{root}/deployment_cycles", version=version,
-                               sort_by=["qr_code", "time_deployment"])
+    feeds = {"deployments": DEPLOYMENT_STATE, "pickups": PICKUP_STATE}
+    merged = {feed: _merged(tables, feed, schema, rows.where(F.col("feed") == feed).select(*schema.fieldNames()))
+              for feed, schema in feeds.items()}
+    touched = sorted(set().union(*(parts for _, _, parts in merged.values())))
+    if not touched:
+        return
+    part = part_of("vehicle_id", "task_id")
+    for feed, (keys, after, parts) in merged.items():
+        if parts:
+            kept = tables.read(feed, feeds[feed], parts).join(keys, "task_id", "left_anti")
+            tables.replace(feed, kept.unionByName(after.where(part.isin(parts))), part, parts)
+    deployments, pickups = (tables.read(feed, schema, touched) for feed, schema in feeds.items())
+    tables.replace("deployment_cycles", cyc.deployment_cycles(deployments, pickups),
+                   part_of("vehicle_id", "deployment_task_id"), touched)
+    tables.publish(version)
 
 
 def start_stream_cycles(spark: SparkSession, tagged_rows: DataFrame, state_root: str,
@@ -85,6 +95,4 @@ def start_stream_cycles(spark: SparkSession, tagged_rows: DataFrame, state_root:
 
 def current_cycles(spark: SparkSession, state_root: str) -> DataFrame:
     """The latest published cycles (empty before the first batch)."""
-    cycles = snapshots.read_snapshot(spark, f"{state_root.rstrip('/')}/deployment_cycles",
-                                     schemas.CYCLES)
-    return cycles if cycles is not None else spark.createDataFrame([], schemas.CYCLES)
+    return PartedTables(spark, state_root).read("deployment_cycles", schemas.CYCLES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 from curbside import jobs
@@ -87,3 +88,11 @@ def test_a_ride_with_one_bad_end_counts_once(spark):
                                   "ride_id string, vehicle_id string, time_ride_start timestamp, time_ride_end timestamp, "
                                   "start_lat double, start_lng double, end_lat double, end_lng double")
     assert [tuple(r) for r in areas.area_flows(rides).collect()] == [(noon.date(), 100, 100, 1, 1, 0)]
+
+
+def test_report_documents_are_written_as_json_objects(spark, sf0001):
+    report_rows = jobs.vehicle_report(spark, sf0001).cache()
+    parse = lambda rows: {r.qr_code: (r.status, r.document and json.loads(r.document)) for r in rows.collect()}
+    assert parse(jobs.vehicle_report_json(spark, sf0001)) == parse(report.report_json(report_rows))
+    lines = [json.loads(r.value) for r in report.report_lines(report.report_json(report_rows)).collect()]
+    assert len(lines) == report_rows.count() and {type(line["document"]) for line in lines} <= {dict, type(None)}
