@@ -2,15 +2,15 @@
 
 A statement either names a licence ("under the MIT License", "License: GPL-3.0", an
 SPDX identifier, a heading, also several licences in a row) or is a passage of a
-licence's text.  A name leaves no doubt, so its probability is 1.  Version numbers play
-no part.  Paragraphs end at blank lines, so a statement may run
-over several lines, and a paragraph may hold several statements.
+licence's text.  Version numbers play no part.  Paragraphs end at blank lines, so a
+statement may run over several lines, and a paragraph may hold several statements.
 
-Passages are looked for in windows of words.  Multinomial logistic regression over
-word pairs classifies each window that holds most word pairs of a passage.  The model
-learns from the statements below, thinned at random, and from paragraphs of the corpus
-as the class "unknown"; a temperature fitted on rows kept aside calibrates its
-probabilities.
+Multinomial logistic regression over word pairs and short names classifies every
+window of words that may be a statement.  Only if it finds a family likely, and a
+name or passage of that family stands in the window, there is a statement.  The
+model learns from the statements below, thinned at random, from names in common
+wordings, and from paragraphs of the corpus as the class "unknown"; a temperature
+fitted on rows kept aside calibrates its probabilities.
 
 Training takes a bounded sample of paragraphs; every paragraph is scanned.
 """
@@ -97,6 +97,9 @@ LEADS = {"under", "identifier"}
 LABELS = re.compile(r"""licen[sc]e["']?\s*[:=][\s"'\[({]*$""", re.IGNORECASE)
 BETWEEN = set("a an the either both of or and with any later only version terms conditions new revised simplified modified "
               "clause license licence licenses licences international unported generic public at your option v".split())
+#: Wordings from which the model learns names.
+WORDINGS = ("under the {} License", "under {}", "under a {}", "License: {}", "SPDX-License-Identifier: {}", "{} License",
+            "or the {} License", "or {}", "and {}", "{} licensed", "{}", "the {} version")
 UNKNOWN = "unknown"
 #: Paragraphs of the corpus that training reads at most, and variants of each statement.
 SAMPLE, VARIANTS = 4000, 60
@@ -115,6 +118,12 @@ FAMILY_OF = {tuple(WORD.findall(name.lower())): family for family, names in NAME
 LONGEST_NAME = max(map(len, FAMILY_OF))
 NAME_STARTS = {name[0] for name in FAMILY_OF}
 HEADING = BETWEEN.union(*FAMILY_OF)
+SHORT_NAMES = {name for name in FAMILY_OF if len(name) == 1}
+
+
+def features(words: list[str]) -> set[tuple[str, ...]]:
+    """What the model sees of some words: their pairs, and short names."""
+    return {*zip(words, words[1:]), *(SHORT_NAMES & {(word,) for word in words})}
 
 
 def named_licences(paragraph: str) -> list[tuple[int, int, tuple[str, ...]]]:
@@ -163,6 +172,17 @@ class LicenceModel:
         share = softmax(self.weights[columns].sum(axis=0, keepdims=True) / self.temperature)[0]
         return dict(zip([*self.statements, UNKNOWN], map(float, share)))
 
+    def names(self, words: list[str], named: list[tuple[int, int, tuple[str, ...]]]) -> list[tuple[int, int, str, float, float]]:
+        """Those of the named licences that the model takes for a statement, like ``passages``."""
+        found, earlier = [], 0
+        for start, end, name in named:
+            window = words[max(start - 1, earlier):end + 1]  # with the words around, but no other licence's name
+            probability = self.shares(features(window))[FAMILY_OF[name]]
+            if probability >= LEAST_PROBABILITY:
+                found.append((start, end, FAMILY_OF[name], probability, 1.0))
+            earlier = end
+        return found
+
     def passages(self, words: list[str], taken: set[int]) -> list[tuple[int, int, str, float, float]]:
         """(first word, word after the last, family, probability, overlap) of the passages
         among words that are not taken."""
@@ -188,7 +208,7 @@ class LicenceModel:
         found, used = [], set(taken)
         for _, overlap, start, end, family in sorted(windows):
             if used.isdisjoint(range(start, end)):
-                shares = self.shares(set(zip(words[start:end], words[start + 1:end])))
+                shares = self.shares(features(words[start:end]))
                 if shares[family] >= LEAST_PROBABILITY:
                     used.update(range(start, end))
                     found.append((start, end, family, shares[family], -overlap))
@@ -202,7 +222,7 @@ class LicenceModel:
             if self.pairs.keys().isdisjoint(zip(words, words[1:])) and NAME_STARTS.isdisjoint(words):
                 continue  # no statement can match
             named = named_licences(paragraph[0])
-            stated = [(start, end, FAMILY_OF[name], 1.0, 1.0) for start, end, name in named]
+            stated = self.names(words, named) if named else []
             stated += self.passages(words, {k for start, end, _ in named for k in range(start, end)})
             if stated:
                 starts = [word.start() for word in WORD.finditer(paragraph[0])]
@@ -214,12 +234,14 @@ class LicenceModel:
 
 
 STATED = {family: [word_pairs(s) for s in texts] for family, texts in STATEMENTS.items()}
-KNOWN = sorted(set().union(*(s for texts in STATED.values() for s in texts)))
+WORDED = [(features(WORD.findall(wording.format(" ".join(name)).lower())), family)
+          for name, family in FAMILY_OF.items() for wording in WORDINGS]
+KNOWN = sorted(set().union(*(s for texts in STATED.values() for s in texts), *(held for held, _ in WORDED)))
 
 
 def train(ordinary: list[str], seed: int = 7) -> LicenceModel:
     """Learn from the statements and from ordinary paragraphs."""
-    return learn([word_pairs(paragraph) for paragraph in ordinary], seed)
+    return learn([features(WORD.findall(paragraph.lower())) for paragraph in ordinary], seed)
 
 
 def learn(ordinary: list[set[tuple[str, str]]], seed: int = 7) -> LicenceModel:
@@ -230,6 +252,7 @@ def learn(ordinary: list[set[tuple[str, str]]], seed: int = 7) -> LicenceModel:
     whole = [(s, order[family]) for family, texts in STATED.items() for s in texts]
     rows = [(frozenset(p for p in sorted(s) if rng.random() < keep), k) for s, k in whole
             for keep in np.linspace(0.7, 1, VARIANTS)]
+    rows += [(frozenset(held), order[family]) for held, family in WORDED for _ in range(VARIANTS // 10)]
     # A few pairs alone, as in talk about licences, are no statement.
     rows += [(frozenset(p for p in sorted(s) if rng.random() < 0.2), len(order)) for s, _ in whole for _ in range(VARIANTS)]
     rows += [(frozenset(held & pairs.keys()), len(order)) for held in ordinary]
@@ -260,7 +283,7 @@ def softmax(odds: np.ndarray) -> np.ndarray:
 def known_pairs(paragraphs: pa.Array) -> pa.Array:
     """Which of KNOWN stand in each paragraph."""
     number = {pair: i for i, pair in enumerate(KNOWN)}
-    return pa.array([sorted(number[p] for p in word_pairs(x.as_py() or "") & number.keys()) for x in paragraphs],
+    return pa.array([sorted(number[p] for p in features(WORD.findall((x.as_py() or "").lower())) & number.keys()) for x in paragraphs],
                     pa.list_(pa.int32()))
 
 
@@ -270,7 +293,10 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
     parts = F.split("text", r"\n\s*\n")
     part = F.get(parts, F.pmod(F.xxhash64("text"), F.size(parts)).cast("int"))
     rows = docs.where("text is not null").select(F.xxhash64("text").alias("order"), part.alias("part"))
-    chosen = rows.orderBy("order").limit(sample).select(known_pairs("part").alias("held")).collect()
+    # The hashes alone tell which documents are picked; only then are paragraphs read.
+    last = rows.select("order").distinct().orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    picked = rows.where(F.col("order") <= last).dropDuplicates(["order"]) if last is not None else rows
+    chosen = picked.select(known_pairs("part").alias("held")).collect()
     ordinary = [{KNOWN[i] for i in row.held} for row in chosen]
     stated = [s for texts in STATED.values() for s in texts]
     return learn([held for held in ordinary if all(len(held & s) < 0.5 * len(s) for s in stated)])

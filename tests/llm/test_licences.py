@@ -34,6 +34,18 @@ def test_versions_short_forms_and_identifiers():
     assert model.scan("Wir fahren under mit dem Auto. I like the Apache helicopter and the BSD.\n\nThe MIT License is short.") == []
 
 
+def test_the_model_decides_about_names():
+    """Wordings that it didn't learn from are found, and nothing is if it takes all for unknown."""
+    model = train(PROSE * 20)
+    texts = {"You may redistribute it under either the GPLv2 or later.": "GPL", "Terms: provided under the revised BSD": "BSD",
+             "distributed under the conditions of the Mozilla Public License": "MPL", "licence = 'Zlib'": "Zlib"}
+    for text, family in texts.items():
+        found = model.scan(text)
+        assert [s["family"] for s in found] == [family] and 0.5 <= found[0]["probability"] < 1, text
+    model.weights[0, -1] += 1000
+    assert all(model.scan(text) == [] for text in [*texts, *(s for all in STATEMENTS.values() for s in all)])
+
+
 def test_wrapped_and_several_statements():
     model = train(PROSE * 20)
     found = lambda text: [(s["paragraph"], s["family"]) for s in model.scan(text)]
