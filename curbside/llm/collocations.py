@@ -38,7 +38,7 @@ from curbside.session import fresh_dir
 LONGEST, LEAST_COUNT, SHARE, TOP = 5, 100, 100, 2000
 PIECE_END = r"[.,;:!?\x0A-\x0D]+"
 #: Characters of text that one row of the first relation is made from, at most.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 3_000_000
 #: Bits in the semi-join's table: 2 to this power.
 MARK_BITS = 27
 GAP = -1
@@ -149,8 +149,10 @@ def count_windows(length: int):
                 continue
             phrase = places[starts].astype(np.int64)
             for i in range(1, length):
-                key = phrase * len(ids) + places[starts + i]
-                _, example, phrase, found = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+                if i > 1:  # numbers without gaps, so that keys stay small
+                    phrase = np.unique(phrase, return_inverse=True)[1]
+                phrase = phrase * len(ids) + places[starts + i]
+            _, example, found = np.unique(phrase, return_index=True, return_counts=True)
             words = ids[places[starts[example][:, None] + np.arange(length)]]
             phrases = pa.FixedSizeListArray.from_arrays(words.ravel(), length).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(found)), "phrase": phrases, "found": found})
