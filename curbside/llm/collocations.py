@@ -39,6 +39,9 @@ LONGEST, LEAST_COUNT, SHARE, TOP = 5, 100, 100, 2000
 PIECE_END = r"[.,;:!?\x0A-\x0D]+"
 #: Characters of text that one row of the first relation is made from, at most.
 BLOCK_CHARS = 3_000_000
+#: Blocks and texts that a Python worker gets at once.
+BLOCKS_AT_ONCE, TEXTS_AT_ONCE = 4, 3000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Bits in the semi-join's table: 2 to this power.
 MARK_BITS = 27
 GAP = -1
@@ -175,16 +178,23 @@ def marks_of(phrases: DataFrame):
     return phrases.sparkSession.sparkContext.broadcast(table)
 
 
-def persisted(rows: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def persisted(rows: DataFrame, name: str, batch_rows: int = BLOCKS_AT_ONCE) -> DataFrame:
+    """Write the rows and read them back.  Python gets so many rows at once; a row
+    of a relation is a block of texts, and Spark's usual 10,000 would be a whole partition."""
+    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, name)
+    usual = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(batch_rows))
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def counted_words(texts: DataFrame, number: Callable[[str, str, int], int]) -> tuple[DataFrame, DataFrame]:
     """The first relation, and (lang, id, word, found) of all words."""
     for seed in count():
-        relation = persisted(texts.mapInArrow(first_relation(seed, number), WORDS), "words-in-place")
+        relation = persisted(texts.mapInArrow(first_relation(seed, number), WORDS), "words-in-place", TEXTS_AT_ONCE)
         words = persisted(relation.select("lang", F.inline(F.arrays_zip("ids", "words", "counts")))
                                   .groupBy("lang", F.col("ids").alias("id"), F.col("words").alias("word"))
                                   .agg(F.sum("counts").alias("found")), "words")
