@@ -6,7 +6,7 @@ persisted in the shared folder.  For each length in turn:
 
 1. every occurrence is merge-joined with the one at the next position of the
    same piece, which gives the occurrences of phrases one word longer;
-2. these are counted by phrase, within each task and then over all;
+2. these are counted by phrase, within each block of texts and then over all;
 3. a semi-join with the frequent ones leaves the relation of that length.
 
 As the relation is sorted, it is stored as runs: words in a row of which every
@@ -16,6 +16,11 @@ semi-join looks phrases up in a table of bits of fixed size, however many there
 are.  Where two phrases meet in a bit, a rare one may stay in the relation; it
 is counted like any other and falls out by its count.
 
+Most phrases of a language are rare, and counting each by its words would
+shuffle several times the texts.  So occurrences are counted by bit first, which
+takes a few bytes for each phrase of a block.  Only phrases whose bit was met
+often enough, all frequent ones among them, are then counted by their words.
+
 A word stands for itself as a 64-bit number.  Should two words of a language
 share one, the numbers are drawn anew, so all counts are exact.
 """
@@ -42,11 +47,14 @@ BLOCK_CHARS = 3_000_000
 #: Blocks and texts that a Python worker gets at once.
 BLOCKS_AT_ONCE, TEXTS_AT_ONCE = 4, 3000
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Bits in the semi-join's table: 2 to this power.
-MARK_BITS = 27
+#: Blocks in a row group of a relation's files; Spark reads up to a whole row group at once.
+BLOCK_FILES = {"parquet.block.row.count.limit": str(BLOCKS_AT_ONCE)}
+#: Bits in a table of phrases, and in the slices in which it is counted: 2 to these powers.
+MARK_BITS, SLICE_BITS = 27, 16
 GAP = -1
 RELATION = "lang string, ids array<long>, places array<int>"
 WORDS = RELATION + ", words array<string>, counts array<long>"
+TALLY = "slice int, bits array<smallint>, found array<int>"
 BLOCK = pa.schema({"lang": pa.string(), "ids": pa.list_(pa.int64()), "places": pa.list_(pa.int32()),
                    "words": pa.list_(pa.string()), "counts": pa.list_(pa.int64())})
 
@@ -130,24 +138,33 @@ def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, n
             yield batch["lang"][i].as_py(), batch["ids"][i].values.to_numpy(), batch["places"][i].values.to_numpy()
 
 
+def window_bits(ids: np.ndarray, places: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return mark([ids[places[starts + i]] for i in range(length)])
+
+
+def marked_windows(ids: np.ndarray, places: np.ndarray, length: int, marks: np.ndarray) -> np.ndarray:
+    """Where a window starts whose phrase is in the table of bits."""
+    starts = windows(places, length)
+    bits = window_bits(ids, places, starts, length)
+    return starts[marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1]
+
+
 def semi_join(length: int, marks):
     """The relation without occurrences of phrases that are not marked as frequent."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, places in rows(batches):
-            starts = windows(places, length)
-            bits = mark([ids[places[starts + i]] for i in range(length)])
-            frequent = marks.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
-            used, places = used_words(runs(places, starts[frequent == 1], length), len(ids))
+            starts = marked_windows(ids, places, length, marks.value)
+            used, places = used_words(runs(places, starts, length), len(ids))
             if len(places):
                 yield pa.RecordBatch.from_pydict({"lang": [lang], "ids": [ids[used]], "places": [places]})
     return keep
 
 
-def count_windows(length: int):
-    """(lang, phrase, found): how often each phrase of that length is in the relation."""
+def count_windows(length: int, marks):
+    """(lang, phrase, found): how often each marked phrase of that length is in the relation."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, places in rows(batches):
-            starts = windows(places, length)
+            starts = marked_windows(ids, places, length, marks.value)
             if not len(starts):
                 continue
             phrase = places[starts].astype(np.int64)
@@ -162,30 +179,61 @@ def count_windows(length: int):
     return counted
 
 
-def marks_of(phrases: DataFrame):
-    """A broadcast table of bits, set for each of the phrases."""
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tally(bits: np.ndarray) -> pa.RecordBatch:
+    """How often each bit was met, in one row for each slice of the table."""
+    bits, found = np.unique(bits, return_counts=True)
+    slices = bits >> SLICE_BITS
+    starts = np.flatnonzero(np.diff(slices, prepend=-1))
+    ends = np.append(starts, len(bits)).astype(np.int32)
+    within = (bits & (1 << SLICE_BITS) - 1).astype(np.uint16).view(np.int16)
+    return pa.RecordBatch.from_pydict({
+        "slice": slices[starts].astype(np.int32), "bits": pa.ListArray.from_arrays(ends, within),
+        "found": pa.ListArray.from_arrays(ends, found.astype(np.int32))})
+
+
+def tally_windows(length: int):
+    """How often the bits of all phrases of that length are met in the relation."""
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids, places in rows(batches):
+            starts = windows(places, length)
+            if len(starts):
+                yield tally(window_bits(ids, places, starts, length))
+    return tallied
+
+
+def tally_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bits of the phrases, each phrase once."""
+    for batch in batches:
+        if batch.num_rows:
+            words = batch["phrase"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield tally(mark([column.copy() for column in words.T]))
+
+
+def marks_of(tallies: DataFrame, least: int):
+    """A broadcast table of bits, set where a bit was met at least so often."""
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLICE_BITS, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                words = batch["phrase"].flatten().to_numpy().reshape(batch.num_rows, -1)
-                yield pa.RecordBatch.from_pydict({"bit": mark([column.copy() for column in words.T])})
+            bits, found = (batch[name].flatten().to_numpy() for name in ("bits", "found"))
+            total += np.bincount(bits.view(np.uint16), found, len(total)).astype(np.int64)
+        octets = np.packbits(total >= least, bitorder="little")
+        yield pa.RecordBatch.from_pydict({"slice": batch["slice"][:1], "octets": [octets.tobytes()]})
 
-    marked = phrases.select("phrase").mapInArrow(bits, "bit long")
-    octets = marked.groupBy(F.shiftright("bit", 3).alias("octet")).agg(
-        F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << MARK_BITS - 3, np.uint8)
-    table[octets["octet"].to_numpy()] = octets["bits"].to_numpy()
-    return phrases.sparkSession.sparkContext.broadcast(table)
+    table = np.zeros((1 << MARK_BITS - SLICE_BITS, 1 << SLICE_BITS - 3), np.uint8)
+    for part in tallies.groupBy("slice").applyInArrow(often, "slice int, octets binary").toArrow().to_batches():
+        for place, octets in zip(part["slice"].to_pylist(), part["octets"]):
+            table[place] = np.frombuffer(octets.as_buffer(), np.uint8)
+    return tallies.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def persisted(rows: DataFrame, name: str, batch_rows: int = BLOCKS_AT_ONCE) -> DataFrame:
+def persisted(rows: DataFrame, name: str, batch_rows: int = BLOCKS_AT_ONCE, **options: str) -> DataFrame:
     """Write the rows and read them back.  Python gets so many rows at once; a row
     of a relation is a block of texts, and Spark's usual 10,000 would be a whole partition."""
     spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, name)
     usual = spark.conf.get(BATCH_ROWS)
     spark.conf.set(BATCH_ROWS, str(batch_rows))
     try:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     finally:
         spark.conf.set(BATCH_ROWS, usual)
     return spark.read.schema(rows.schema).parquet(path)
@@ -194,7 +242,8 @@ def persisted(rows: DataFrame, name: str, batch_rows: int = BLOCKS_AT_ONCE) -> D
 def counted_words(texts: DataFrame, number: Callable[[str, str, int], int]) -> tuple[DataFrame, DataFrame]:
     """The first relation, and (lang, id, word, found) of all words."""
     for seed in count():
-        relation = persisted(texts.mapInArrow(first_relation(seed, number), WORDS), "words-in-place", TEXTS_AT_ONCE)
+        relation = persisted(texts.mapInArrow(first_relation(seed, number), WORDS), "words-in-place", TEXTS_AT_ONCE,
+                             **BLOCK_FILES)
         words = persisted(relation.select("lang", F.inline(F.arrays_zip("ids", "words", "counts")))
                                   .groupBy("lang", F.col("ids").alias("id"), F.col("words").alias("word"))
                                   .agg(F.sum("counts").alias("found")), "words")
@@ -206,10 +255,15 @@ def frequent_phrases(relation: DataFrame, words: DataFrame, longest: int, least:
     """(lang, phrase, found) of all phrases up to ``longest`` words found at least so often."""
     found = [words.where(F.col("found") >= least).select("lang", F.array("id").alias("phrase"), "found")]
     for length in range(2, longest + 1):
-        relation = persisted(relation.mapInArrow(semi_join(length - 1, marks_of(found[-1])), RELATION), "phrases-in-place")
-        counts = relation.mapInArrow(count_windows(length), "lang string, phrase array<long>, found long")
+        frequent = marks_of(found[-1].select("phrase").mapInArrow(tally_phrases, TALLY), 1)
+        relation = persisted(relation.mapInArrow(semi_join(length - 1, frequent), RELATION), "phrases-in-place",
+                             **BLOCK_FILES)
+        likely = marks_of(relation.mapInArrow(tally_windows(length), TALLY), least)
+        counts = relation.mapInArrow(count_windows(length, likely), "lang string, phrase array<long>, found long")
         found.append(persisted(counts.groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
                                      .where(F.col("found") >= least), "phrases"))
+        for marks in (frequent, likely):
+            marks.unpersist()
     return reduce(DataFrame.unionByName, found)
 
 

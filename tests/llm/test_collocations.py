@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
-from curbside.llm.collocations import collocations, document_collocations, word_number
+import pyarrow.parquet as pq
+
+from curbside.llm.collocations import (BLOCKS_AT_ONCE, TALLY, collocations, count_windows, counted_words,
+                                       document_collocations, marks_of, tally_windows, word_number)
 
 COLUMNS = "text string, lang string, phrase int, rank string"
 
@@ -78,3 +82,23 @@ def test_query(spark, tmp_path):
 
 def test_empty_table(spark):
     assert collocations(table(spark, [])).count() == 0
+
+
+def test_a_row_group_holds_few_blocks(spark):
+    """Spark reads a row group at once, so it must not grow with the texts of a task."""
+    texts = spark.createDataFrame([("a b", f"l{i}") for i in range(30)], "text string, lang string").coalesce(1)
+    relation, _ = counted_words(texts, word_number)
+    sizes = [found.row_group(i).num_rows for found in (pq.read_metadata(urlparse(path).path)
+             for path in relation.inputFiles()) for i in range(found.num_row_groups)]
+    assert sum(sizes) == 30 and max(sizes) <= BLOCKS_AT_ONCE
+
+
+def test_rare_phrases_are_not_counted_by_their_words(spark):
+    """They would be most of what is shuffled."""
+    texts = spark.createDataFrame([(f"new york. a{i} b{i}", "en") for i in range(200)],
+                                  "text string, lang string").repartition(3)
+    relation, _ = counted_words(texts, word_number)
+    likely = marks_of(relation.mapInArrow(tally_windows(2), TALLY), 200)
+    counts = relation.mapInArrow(count_windows(2, likely), "lang string, phrase array<long>, found long").collect()
+    assert {tuple(row.phrase) for row in counts} == {tuple(word_number("en", word, 0) for word in ("new", "york"))}
+    assert sum(row.found for row in counts) == 200
